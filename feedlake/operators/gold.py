@@ -36,7 +36,7 @@ def date_key(ts: Column) -> Column:
     return F.date_format(ts, "yyyyMMdd").cast("int")
 
 
-def hn_fact_rows(items: DataFrame) -> DataFrame:
+def hn_fact_rows(items: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid HN stories with a title and a time, as fact rows with natural
     values (author 'unknown' when missing, domain by the HN Gold rule)."""
     rows = items.where(
@@ -55,10 +55,11 @@ def hn_fact_rows(items: DataFrame) -> DataFrame:
         F.lit(0).alias("reactions_count"),
         F.lit(None).cast("int").alias("reading_time"),
         F.col("posted_at").alias("first_seen_at"),
+        *extra,
     )
 
 
-def devto_fact_rows(articles: DataFrame) -> DataFrame:
+def devto_fact_rows(articles: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid Dev.to articles as fact rows (score 0, domain by the Dev.to rule)."""
     rows = articles.where(F.col("is_valid") & F.col("author_username").isNotNull() & F.col("url").isNotNull())
     return rows.select(
@@ -74,6 +75,7 @@ def devto_fact_rows(articles: DataFrame) -> DataFrame:
         "reactions_count",
         "reading_time",
         F.col("processed_at").alias("first_seen_at"),
+        *extra,
     )
 
 

@@ -208,3 +208,48 @@ def upsert(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     ``current`` with the same key; other rows stay; nothing is deleted.
     ``updates`` holds one row per key."""
     return current.join(updates.select(key), key, "left_anti").unionByName(updates.select(*current.columns))
+
+
+def constraint_violations(items: DataFrame, articles: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """(table_name, rule, row_id) for every row that breaks a declared rule.
+
+    Parquet enforces no constraints, so the warehouse's not-null,
+    allowed-value, range, uniqueness and reference rules are checked here.
+    Uniqueness is a grouped count and references are anti-joins, so no rule
+    needs a self-join or a sort of the whole table."""
+
+    def rows(df: DataFrame, table: str, rule: str, id_col: str) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(id_col).cast("string").alias("row_id"))
+
+    def flag_mismatch(df: DataFrame) -> Column:
+        return F.col("is_valid") != (F.coalesce(F.size("validation_errors"), F.lit(0)) == 0)
+
+    def duplicates(df: DataFrame) -> DataFrame:
+        return df.groupBy("source_item_id").count().where(F.col("count") > 1)
+
+    item_ids = items.select(F.col("source_item_id").alias("parent_item_id"))
+    comments = items.where(F.col("content_type") == "comment")
+    hn_snaps = snapshots.where(F.col("source_name") == "HackerNews")
+    dev_snaps = snapshots.where(F.col("source_name") == "Dev.to")
+    parts = [
+        rows(items.where(~F.coalesce(F.col("content_type").isin("story", "comment", "job"), F.lit(False))), "hn_content", "content_type_allowed", "source_item_id"),
+        rows(items.where(flag_mismatch(items)), "hn_content", "valid_flag", "source_item_id"),
+        rows(comments.join(item_ids, "parent_item_id", "left_anti"), "hn_content", "parent_exists", "source_item_id"),
+        rows(duplicates(items), "hn_content", "key_unique", "source_item_id"),
+        rows(articles.where(flag_mismatch(articles)), "devto_article", "valid_flag", "source_item_id"),
+        rows(
+            articles.where((F.col("comments_count") < 0) | (F.col("reactions_count") < 0) | (F.col("reading_time") < 0)),
+            "devto_article", "counts_nonnegative", "source_item_id",
+        ),
+        rows(duplicates(articles), "devto_article", "key_unique", "source_item_id"),
+        rows(hn_snaps.join(items.select("source_item_id"), "source_item_id", "left_anti"), "story_snapshot", "snapshot_item_exists", "snapshot_key"),
+        rows(dev_snaps.join(articles.select("source_item_id"), "source_item_id", "left_anti"), "story_snapshot", "snapshot_item_exists", "snapshot_key"),
+        rows(
+            snapshots.where(~snapshots["source_name"].isin("HackerNews", "Dev.to")), "story_snapshot", "snapshot_item_exists", "snapshot_key"
+        ),
+        rows(snapshots.where(F.date_trunc("hour", "snapshot_at") != F.col("snapshot_at")), "story_snapshot", "snapshot_hour", "snapshot_key"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()

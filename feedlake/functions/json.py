@@ -38,7 +38,7 @@ def shape(payload: Column) -> Column:
 
 
 def field_type(v: Column, path: str) -> Column:
-    """Type name of a field: 'NULL' when absent, 'VOID' for JSON null, else
+    """Type name of a field: SQL null when absent, 'VOID' for JSON null, else
     'STRING', 'BIGINT', 'DECIMAL(p,s)', 'DOUBLE', 'BOOLEAN', 'ARRAY<..>' or
     'OBJECT<..>'."""
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
@@ -46,12 +46,13 @@ def field_type(v: Column, path: str) -> Column:
 
 def is_present(v: Column, path: str) -> Column:
     """The field exists and is not JSON null."""
-    return ~field_type(v, path).isin("NULL", "VOID")
+    t = field_type(v, path)
+    return t.isNotNull() & (t != "VOID")
 
 
 def is_integer(v: Column, path: str) -> Column:
     """The field is a JSON integer; true and false count, as Python's bool is an int."""
-    return field_type(v, path).isin("BIGINT", "BOOLEAN")
+    return F.coalesce(field_type(v, path).isin("BIGINT", "BOOLEAN"), F.lit(False))
 
 
 def string_field(v: Column, path: str) -> Column:

@@ -114,13 +114,14 @@ def _python_falsy(v: Column, path: str) -> Column:
     t = field_type(v, path)
     text = text_of(v, path)
     numeric = t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    return (
-        t.isin("NULL", "VOID")
+    return t.isNull() | F.coalesce(
+        (t == "VOID")
         | ((t == "STRING") & (text == ""))
         | ((t == "BOOLEAN") & (text == "false"))
         | (numeric & (F.try_variant_get(v, path, "double") == 0))
         | (t.startswith("ARRAY") & (F.size(F.try_variant_get(v, path, "array<variant>")) == 0))
-        | (t.startswith("OBJECT") & (text == "{}"))
+        | (t.startswith("OBJECT") & (text == "{}")),
+        F.lit(False),
     )
 
 

@@ -57,14 +57,17 @@ def silver_candidates(landing: DataFrame, spec: SourceSpec) -> DataFrame:
     return spec.normalize(copies)
 
 
-def loadable_batches(landing: DataFrame, spec: SourceSpec, min_details: int = 500, as_of=None) -> DataFrame:
+def loadable_batches(
+    landing: DataFrame, spec: SourceSpec, min_details: int = 500, as_of=None, candidates: DataFrame | None = None
+) -> DataFrame:
     """Batches that pass their check (and, for Dev.to, yield an article);
     with ``as_of``, only those landed by then."""
+    candidates = silver_candidates(landing, spec) if candidates is None else candidates
     checks = batch_checks(landing, spec, min_details)
     if as_of is not None:
         checks = checks.where(F.col("batch_at") <= F.lit(as_of))
     if spec.name == DEVTO:
-        produced = silver_candidates(landing, spec).where(F.col(spec.key).isNotNull()).select("batch_id").distinct()
+        produced = candidates.where(F.col(spec.key).isNotNull()).select("batch_id").distinct()
         checks = checks.join(produced.withColumn("has_rows", F.lit(True)), "batch_id", "left").withColumn(
             "failure",
             F.when(F.col("passed") & F.col("has_rows").isNull(), F.lit("no article normalized")).otherwise(F.col("failure")),
@@ -72,11 +75,11 @@ def loadable_batches(landing: DataFrame, spec: SourceSpec, min_details: int = 50
     return checks
 
 
-def silver_updates(landing: DataFrame, spec: SourceSpec, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+def silver_updates(candidates: DataFrame, spec: SourceSpec, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(updates, rejects): one row per key from the latest applied batch, and
-    the keyless rows set aside."""
+    the keyless rows set aside. ``candidates`` is ``silver_candidates``."""
     applied = batches.where("passed").select("batch_id")
-    rows = silver_candidates(landing, spec).join(applied, "batch_id", "left_semi")
+    rows = candidates.join(applied, "batch_id", "left_semi")
     rejects = rows.where(F.col(spec.key).isNull())
     latest = silver.latest_per_key(rows.where(F.col(spec.key).isNotNull()), spec.key, ["batch_at", "line_no"])
     return latest, rejects
@@ -90,16 +93,16 @@ def user_updates(landing: DataFrame, batches: DataFrame) -> DataFrame:
     return latest.select(*silver.USER_COLUMNS, "batch_id", F.col("batch_at").alias("processed_at"))
 
 
-def fact_updates(landing: DataFrame, spec: SourceSpec, batches: DataFrame) -> DataFrame:
+def fact_updates(candidates: DataFrame, spec: SourceSpec, batches: DataFrame) -> DataFrame:
     """Fact rows of every applied batch, with the batch time; one per story
     and hour of capture for snapshots, one per story (latest) for facts."""
     applied = batches.where("passed").select("batch_id")
-    rows = silver_candidates(landing, spec).join(applied, "batch_id", "left_semi").where(F.col(spec.key).isNotNull())
+    rows = candidates.join(applied, "batch_id", "left_semi").where(F.col(spec.key).isNotNull())
     rows = rows.withColumn("processed_at", F.col("batch_at"))
     return spec.fact_rows(rows, ("batch_id", "batch_at", "line_no"))
 
 
-def batch_report(landing: DataFrame, spec: SourceSpec, batches: DataFrame) -> DataFrame:
+def batch_report(landing: DataFrame, spec: SourceSpec, batches: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """Per landed batch: envelopes (replays included), Bronze rows, Silver
     rows (detail envelopes with object bodies and an id, one per key), valid
     rows, and whether the batch was loaded."""
@@ -109,7 +112,8 @@ def batch_report(landing: DataFrame, spec: SourceSpec, batches: DataFrame) -> Da
         .groupBy("batch_id")
         .agg(F.count_distinct(F.col("endpoint"), bronze_key()).alias("bronze_rows"))
     )
-    normalized = silver_candidates(landing, spec).where(F.col(spec.key).isNotNull())
+    candidates = silver_candidates(landing, spec) if candidates is None else candidates
+    normalized = candidates.where(F.col(spec.key).isNotNull())
     per_key = normalized.groupBy("batch_id", spec.key).agg(F.max(F.struct("line_no", "is_valid")).alias("r"))
     silver_counts = per_key.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("silver_rows"), F.count_if(F.col("r.is_valid")).alias("valid_rows")

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from feedlake.functions.time import as_datetime
 from feedlake.operators import bronze, gold, silver
 from feedlake.operators.loads import (
-    DEVTO_SPEC, HN_SPEC, SourceSpec, batch_report, fact_updates, loadable_batches, silver_updates, user_updates,
+    DEVTO_SPEC, HN_SPEC, SourceSpec, batch_report, fact_updates, loadable_batches, silver_candidates, silver_updates,
+    user_updates,
 )
 from feedlake.plans.gold import SNAPSHOT
 from feedlake.session import prepare, run_dir, shared_dir
@@ -52,15 +53,20 @@ def apply_batches(
     spark = landing.sparkSession
     shared_dir(spark)
     slug = _slug(spec)
-    batches = loadable_batches(landing, spec, min_details, None if as_of is None else as_datetime(as_of)).checkpoint()
+    # Parse and normalise every payload once; the checkpoint in the shared
+    # folder serves the checks, Silver, Gold and the run log.
+    candidates = silver_candidates(landing, spec).drop("payload").checkpoint()
+    batches = loadable_batches(
+        landing, spec, min_details, None if as_of is None else as_datetime(as_of), candidates
+    ).checkpoint()
     applied = batches.where("passed").select("batch_id")
 
     bronze.append_bronze(
         landing.join(applied, "batch_id", "left_semi"), f"{warehouse}/bronze/{slug}", f"{warehouse}/rejected_envelopes/{slug}"
     )
 
-    updates, rejects = silver_updates(landing, spec, batches)
-    rejects.drop("payload").write.mode("append").parquet(f"{warehouse}/rejected_rows/{slug}")
+    updates, rejects = silver_updates(candidates, spec, batches)
+    rejects.write.mode("append").parquet(f"{warehouse}/rejected_rows/{slug}")
     columns = silver.ITEM_COLUMNS if spec is HN_SPEC else silver.ARTICLE_COLUMNS
     schema = HN_CONTENT if spec is HN_SPEC else DEVTO_ARTICLE
     rows = updates.select(*columns, "batch_id", F.col("batch_at").alias("processed_at"))
@@ -73,9 +79,9 @@ def apply_batches(
         users = _current_or(spark, users_path, HN_USER_PROFILE, spark.createDataFrame([], HN_USER_PROFILE))
         store.write_build(silver.upsert(users, user_updates(landing, batches), "username"), users_path)
 
-    update_gold(fact_updates(landing, spec, batches).checkpoint(), spec, warehouse, updates)
+    update_gold(fact_updates(candidates, spec, batches).checkpoint(), spec, warehouse, updates)
 
-    report = batch_report(landing, spec, batches).select(
+    report = batch_report(landing, spec, batches, candidates).select(
         "*",
         F.lit(spec.job).alias("dag_id"),
         F.col("batch_id").alias("run_id"),

@@ -2,11 +2,15 @@ from feedlake.operators import bronze
 from feedlake.streaming.jobs import stream_to_bronze
 
 
+def rows(df):
+    return sorted(tuple("" if v is None else str(v) for v in r) for r in df.collect())
+
+
 def test_stream_restart_and_replay_change_nothing(spark, sf001, tmp_path):
     folder = str(tmp_path / "stream")
-    first = sorted(map(tuple, stream_to_bronze(spark, sf001, "hn_landing", folder, with_rejects=True).collect()))
+    first = rows(stream_to_bronze(spark, sf001, "hn_landing", folder, with_rejects=True))
     # A restart from the same checkpoint finds no new files and adds nothing.
-    again = sorted(map(tuple, stream_to_bronze(spark, sf001, "hn_landing", folder, with_rejects=True).collect()))
+    again = rows(stream_to_bronze(spark, sf001, "hn_landing", folder, with_rejects=True))
     assert first == again
     # The streamed Bronze equals the batch append of the whole table.
     batch_path = str(tmp_path / "batch")
@@ -14,6 +18,6 @@ def test_stream_restart_and_replay_change_nothing(spark, sf001, tmp_path):
 
     landing = read_table(spark, sf001, "hn_landing")
     bronze.append_bronze(landing, batch_path)
-    assert sorted(map(tuple, bronze.read_bronze(spark, batch_path).collect())) == first
+    assert rows(bronze.read_bronze(spark, batch_path)) == first
     # Replaying the same envelopes through the sink is a no-op.
     assert bronze.append_bronze(landing, f"{folder}/bronze").inserted == 0

@@ -128,6 +128,8 @@ def update_gold(facts: DataFrame, spec: SourceSpec, warehouse: str, updates: Dat
     snaps = silver.latest_per_key(per_hour, "k", ["batch_at", "line_no"]).select(
         "source_name", "source_item_id", "snapshot_at", "score", "comments_count", F.to_date("snapshot_at").alias("snapshot_date")
     )
+    # The capture dates of the applied batches: one value per day, so a
+    # small list naming the partitions to replace.
     days = [r[0] for r in snaps.select("snapshot_date").distinct().collect()]
     if days:
         snap_path = f"{g}/fact_story_snapshot"

@@ -165,6 +165,7 @@ def record_gates(gates: DataFrame, results: DataFrame, folder: str) -> None:
     """Upsert the check results per (date, check, source) and the daily status
     per date, and append the alert rows."""
     spark = gates.sparkSession
+    # One date per gate run: a small list naming the partitions to replace.
     dates = [r[0] for r in gates.select("status_date").distinct().collect()]
     stored = store.read_current(spark, f"{folder}/daily_pipeline_status", _schema(STATUS_SCHEMA), "status_date")
     new = upsert_status(gates)

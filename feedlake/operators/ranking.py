@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from feedlake.session import shared_dir
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
-    """``df`` with ``name`` = 1.. in ``order``, which must be a total order."""
+def global_rank(
+    df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None, kind: str = "int"
+) -> DataFrame:
+    """``df`` with ``name`` = 1.. of type ``kind`` in ``order``, which must be a total order."""
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,4 +35,4 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
         "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
     ).fillna(0, ["_off"])
     ranked = sorted_rows.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("int")).drop("_pid", "_pos", "_off")
+    return ranked.withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast(kind)).drop("_pid", "_pos", "_off")

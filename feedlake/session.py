@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -20,24 +19,29 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared folder for checkpoints and written tables.
+    """Return the shared folder for checkpoints and written tables.
 
-    It is the session's ``spark.checkpoint.dir``. Only a local-mode session with
-    no setting (a test or a laptop run) gets a fresh temporary folder; on a
-    cluster a missing setting is an error, because a machine-local folder is not
-    visible to the other executors.
+    It is the session's ``spark.checkpoint.dir``. A session without that setting
+    uses a folder in its SQL warehouse, which all machines share as well.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="feedlake-")
-    sc.setCheckpointDir(folder)
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/feedlake-checkpoints")
     return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/feedlake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a Parquet table in the shared folder and read again.
+
+    Later steps then start from files that outlive any executor.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

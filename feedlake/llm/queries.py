@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.llm import bpe, packing, sharding
+from feedlake.llm import bpe, near_duplicates, packing, quality, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +24,13 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every document's token pieces, 4096 tokens a sequence."""
     return packing.pack_documents(_documents(spark, data_dir), 4096)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document."""
+    return quality.score_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, data_dir))

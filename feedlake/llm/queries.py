@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.llm import bpe, near_duplicates, packing, quality, sharding
+from feedlake.llm import bpe, near_duplicates, packing, quality, repeats, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +34,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(_documents(spark, data_dir))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings that repeat in the corpus."""
+    return repeats.repeat_digests(_documents(spark, data_dir))

@@ -89,8 +89,11 @@ class RunLengthIndex:
         packed = np.zeros(n, np.int64)
         near_end = np.zeros(n, np.int64)  # no two ends are equal: the number of an end within the first letters
         ends = np.flatnonzero(text == 0)
+        inside = np.ones(n, bool)
         for k in range(7):
-            packed = packed << 9 | np.roll(text, -k)
+            letters = np.roll(text, -k) * inside
+            packed = packed << 9 | letters
+            inside &= letters > 0
             near_end[ends - k] = np.arange(1, len(ends) + 1)
         self.levels, step = [], 7
         packed = self._ranks(packed)[1] << 32 | near_end

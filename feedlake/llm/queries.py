@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.llm import bpe, near_duplicates, packing, quality, repeats, sharding
+from feedlake.llm import bpe, language_model, near_duplicates, packing, quality, repeats, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,8 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without strings that repeat in the corpus."""
     return repeats.repeat_digests(_documents(spark, data_dir))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document's text under a language model of the corpus."""
+    return language_model.score_documents(_documents(spark, data_dir))

@@ -27,6 +27,7 @@ WORDS = 1 << 15
 BINS = 16
 RANK = 8
 SAMPLE = 12_000
+THRESHOLD = 0.3
 STATISTICS = 12  # structure statistics, in the order of _structure
 
 
@@ -168,10 +169,18 @@ def learned_rows(doc_id: Column | str, parts: int = 5) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts != 0
 
 
+def _model(documents: DataFrame, labels: DataFrame) -> Model:
+    known = labels.where(learned_rows("doc_id")).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    return train(documents.select("doc_id", "text").join(known, "doc_id"), "quality")
+
+
 def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document's quality, learned from the labels outside the held-out fifth."""
-    known = labels.where(learned_rows("doc_id")).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    model = train(documents.select("doc_id", "text").join(known, "doc_id"), "quality")
-    return score(documents.select(F.col("doc_id").cast("long"), "text"), model).select(
-        "doc_id", (~learned_rows("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return score(documents.select(F.col("doc_id").cast("long"), "text"), _model(documents, labels)).select(
+        "doc_id", (~learned_rows("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
+
+
+def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that the classifier accepts."""
+    return score(documents, _model(documents, labels), name="_score").where(F.col("_score") >= THRESHOLD).drop("_score")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlake.llm import bpe, language_model, near_duplicates, packing, quality, repeats, sharding
+from feedlake.llm import bpe, language_model, near_duplicates, nearest, packing, quality, repeats, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +45,8 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every document's text under a language model of the corpus."""
     return language_model.score_documents(_documents(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return nearest.nearest(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0)

@@ -260,3 +260,19 @@ def repeat_digests(documents: DataFrame) -> DataFrame:
     return remove_repeats(documents).select(
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """``documents`` with repeated strings cut from ``text`` and ``n_chars`` counted anew.
+
+    Half characters at a cut are dropped. A document whose text is emptied by cuts is left out.
+    """
+
+    @F.arrow_udf("string")
+    def readable(kept: pa.Array) -> pa.Array:
+        return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in kept.to_pylist()], pa.string())
+
+    kept = remove_repeats(documents).where("n_removed > 0").dropDuplicates(["doc_id"]).select("doc_id", readable("kept").alias("_kept"))
+    cut = documents.join(kept, "doc_id", "left").where("_kept is null or trim(_kept) != ''")
+    cut = cut.withColumn("text", F.coalesce("_kept", "text"))
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(documents.columns)

@@ -34,8 +34,9 @@ from feedlake.session import staged
 
 LENGTH = 200
 GRAM = 40
-#: Bytes of segments that are indexed together, about.
-INDEXED = 1 << 21
+#: Bytes of segments that are indexed together, about. Ranks and places below 2^21 sort as single numbers.
+INDEXED = 1 << 20
+FIRST = 4
 CODES = np.arange(1, 257, dtype=np.uint64)
 
 
@@ -86,36 +87,51 @@ class RunLengthIndex:
 
     def __init__(self, text: np.ndarray) -> None:
         n, self.text = len(text), text
-        packed = np.zeros(n, np.int64)
+        letters = np.zeros(n, np.int64)
         near_end = np.zeros(n, np.int64)  # no two ends are equal: the number of an end within the first letters
         ends = np.flatnonzero(text == 0)
         inside = np.ones(n, bool)
-        for k in range(7):
-            letters = np.roll(text, -k) * inside
-            packed = packed << 9 | letters
-            inside &= letters > 0
+        for k in range(FIRST):
+            letter = np.roll(text, -k) * inside
+            letters = letters << 9 | letter
+            inside &= letter > 0
             near_end[ends - k] = np.arange(1, len(ends) + 1)
-        self.levels, step = [], 7
-        packed = self._ranks(packed)[1] << 32 | near_end
+        self.levels, step = [], FIRST
+        order, ranks = self._ranks(self._ranks(letters)[1], near_end)
         while True:
-            order, ranks = self._ranks(packed)
             self.levels.append((step, ranks))
             if ranks[order[-1]] == n - 1:
                 break
-            packed = ranks << 32 | np.roll(ranks, -step)
+            order, ranks = self._ranks(ranks, np.roll(ranks, -step))
             step *= 2
         before = text[order - 1]
         change = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] == 0)) + 1  # ends differ from each other
         self.runs = len(change) + 1
         # Suffixes at the start of a run with the one above, at the end of a run with the one below.
-        lengths = self._common(order[change - 1], order[change])
-        self.matches = np.maximum(self._stream(order[change], lengths, order[:1]), self._stream(order[change - 1], lengths, order[-1:]))
+        above, below = order[change - 1], order[change]
+        # A match only shrinks while streaming, so one that starts below LENGTH counts as none.
+        step, ranks = max((level for level in self.levels if level[0] <= LENGTH), key=lambda level: level[0])
+        long = np.flatnonzero(ranks[above] == ranks[below])
+        shift = LENGTH - step
+        long = long[ranks[(above[long] + shift) % n] == ranks[(below[long] + shift) % n]]
+        lengths = np.zeros(len(change), np.int64)
+        lengths[long] = self._common(above[long], below[long])
+        self.matches = np.maximum(self._stream(below, lengths, order[:1]), self._stream(above, lengths, order[-1:]))
 
     @staticmethod
-    def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys, kind="stable")
-        ranks = np.zeros(len(keys), np.int64)
-        ranks[order[1:]] = np.cumsum(keys[order[1:]] != keys[order[:-1]])
+    def _ranks(first: np.ndarray, second: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The places in order of their numbers, and each place's rank; equal numbers have equal ranks."""
+        n, bits = len(first), 21
+        if n >> bits:
+            keys = first if second is None else first << 32 | second
+            order = np.argsort(keys)
+            keys = keys[order]
+        else:  # sorting plain numbers is several times faster than sorting places
+            keys = np.sort((first if second is None else first << bits | second) << bits | np.arange(n))
+            order = keys & (1 << bits) - 1
+            keys >>= bits
+        ranks = np.empty(n, np.int64)
+        ranks[order] = np.concatenate([[0], np.cumsum(keys[1:] != keys[:-1])])
         return order, ranks
 
     def _common(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -161,7 +177,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, end, keys, contents = segments(data, offsets)
         doc = np.searchsorted(offsets, first, "right") - 1
         columns = [batch.column(0).take(pa.array(doc)), batch.column(1).take(pa.array(doc))]
-        columns += [pa.array(x) for x in (first - offsets[doc], end - offsets[doc], keys.astype(np.int64), contents.astype(np.int64))]
+        columns += [pa.array((x - offsets[doc]).astype(np.int32)) for x in (first, end)]
+        columns += [pa.array(x.astype(np.int64)) for x in (keys, contents)]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "first", "end", "anchor", "content"])
 
 
@@ -223,11 +240,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     are copies like any others.
     """
     text = F.coalesce("text", F.lit(""))
-    documents = documents.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    documents = documents.select(F.col("doc_id").cast("long"), F.hash(text).alias("text_hash"), text.alias("text"))
     spark = documents.sparkSession
-    schema = "doc_id long, text_hash long, first long, end long, anchor long, content long"
+    schema = "doc_id long, text_hash int, first int, end int, anchor long, content long"
     scanned = staged(documents.mapInArrow(_scan, schema), "segments")
-    twice = scanned.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Written first, so that the joins with it can split the rows of an anchor that is everywhere.
+    twice = staged(scanned.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "anchors")
     shared = staged(scanned.join(twice, "anchor"), "shared-segments")
 
     place = F.struct("doc_id", "text_hash", "first", "end")
@@ -245,6 +263,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     found = folded.join(single, ["anchor", "content"], "left").where("n > 1 or runs is not null").select(
         "anchor", "content", F.when(F.col("n") == 1, F.col("runs")).alias("runs")
     )
+    found = staged(found, "repeated-segments")
     whole = F.array(F.struct(F.col("first").cast("int").alias("first"), F.col("end").cast("int").alias("end")))
     moved = F.transform("runs", lambda r: F.struct((r["first"] + F.col("first")).cast("int").alias("first"), (r["end"] + F.col("first")).cast("int").alias("end")))
     ranges = (

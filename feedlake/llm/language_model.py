@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from feedlake.llm.arrays import LOWER, by_bytes, mixed, span_hashes, text_bytes, words
 from feedlake.session import staged
 
-PART = 3_000_000
+PART = 2_000_000
 FINE, COARSE = 12, 6  # bits of a context's and its parent's number
 CONTEXTS = 1 << FINE
 END = np.uint64(1)
@@ -146,7 +146,7 @@ def _pack(parts: int):
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in by_bytes(batches, 2, 1 << 23):
+        for batch in by_bytes(batches, 2):
             for at in range(0, batch.num_rows, 1 << 16):
                 piece = batch.slice(at, 1 << 16)
                 token, context, doc = tokens(piece.column(2))
@@ -204,21 +204,24 @@ def _score_part(totals, parts: int):
         for docs, repeat, n in zip(read("docs", np.uint16), read("counts", np.uint32), table["n_docs"].to_pylist(), strict=True):
             rows = slice(at, at + len(repeat))
             at += len(repeat)
-            spread = lambda values: np.bincount(docs, np.repeat(values, repeat), n)
-            out.append((spread(log_p[pair[rows]]).tobytes(), spread(log_count[owner[rows]]).tobytes(), spread(seen[owner[rows]] > 0).astype(np.uint32).tobytes()))
+            present = np.flatnonzero(np.bincount(docs, minlength=n))  # the more parts there are, the fewer documents are in one
+            spread = lambda values: np.bincount(docs, np.repeat(values, repeat), n)[present]
+            out.append((present.astype(np.uint16).tobytes(), spread(log_p[pair[rows]]).astype(np.float32).tobytes(),
+                        spread(log_count[owner[rows]]).tobytes(), spread(seen[owner[rows]] > 0).astype(np.uint32).tobytes()))
         distinct = [int((seen > 0).sum())] + [0] * (len(out) - 1)
         sums = [pa.array(c, pa.binary()) for c in zip(*out, strict=True)]
         return pa.table([table["block"], table["doc_ids"], table["n_tokens"], *sums, pa.array(distinct, pa.int64())],
-                        ["block", "doc_ids", "n_tokens", "score", "log_counts", "n_known", "n_distinct"])
+                        ["block", "doc_ids", "n_tokens", "docs", "score", "log_counts", "n_known", "n_distinct"])
 
-    return score, "block long, doc_ids binary, n_tokens binary, score binary, log_counts binary, n_known binary, n_distinct long"
+    return score, "block long, doc_ids binary, n_tokens binary, docs binary, score binary, log_counts binary, n_known binary, n_distinct long"
 
 
 def _add_up(table: pa.Table) -> pa.Table:
     """A block's documents with their sums over all parts."""
-    total = lambda name, kind: sum(np.frombuffer(x, kind) for x in table[name].to_pylist())
-    one = lambda name, kind: np.frombuffer(next(x for x in table[name].to_pylist() if x is not None), kind)
-    columns = [one("doc_ids", np.int64), one("n_tokens", np.uint32).astype(np.int64), total("n_known", np.uint32).astype(np.int64), total("score", float), total("log_counts", float)]
+    read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in table[name].to_pylist() if x is not None])
+    doc_ids, docs = read("doc_ids", np.int64), read("docs", np.uint16)
+    total = lambda name, kind: np.bincount(docs, read(name, kind), len(doc_ids))
+    columns = [doc_ids, read("n_tokens", np.uint32).astype(np.int64), total("n_known", np.uint32).astype(np.int64), total("score", np.float32), total("log_counts", float)]
     return pa.table([pa.array(c) for c in columns], ["doc_id", "n_tokens", "n_known", "score", "log_counts"])
 
 

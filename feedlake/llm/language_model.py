@@ -32,6 +32,7 @@ from feedlake.llm.arrays import LOWER, by_bytes, mixed, span_hashes, text_bytes,
 from feedlake.session import staged
 
 PART = 2_000_000
+BLOCK = 1 << 22  # bytes of text whose tokens are packed together
 FINE, COARSE = 12, 6  # bits of a context's and its parent's number
 CONTEXTS = 1 << FINE
 END = np.uint64(1)
@@ -146,7 +147,7 @@ def _pack(parts: int):
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in by_bytes(batches, 2):
+        for batch in by_bytes(batches, 2, BLOCK):
             for at in range(0, batch.num_rows, 1 << 16):
                 piece = batch.slice(at, 1 << 16)
                 token, context, doc = tokens(piece.column(2))

@@ -14,11 +14,11 @@ MICROS_PER_HOUR = 3_600_000_000
 
 # ISO-8601 forms Python's datetime.fromisoformat accepts, as the API sends
 # them: an extended or basic date, optionally a time (hours, minutes, seconds,
-# fraction) after 'T' or a space, optionally 'Z' or a numeric offset.
+# fraction) after 'T' or a space, and after a time optionally 'Z' or a numeric offset.
 _ISO = (
     r"^(\d{4})-?(\d{2})-?(\d{2})"
-    r"(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?)?"
-    r"(Z|[+-]\d{2}(?::?\d{2})?)?$"
+    r"(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
+    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 )
 
 

@@ -99,23 +99,15 @@ def report_summaries(items: DataFrame, start: date, end: date, tz: str, hours: i
     ).orderBy("report_date")
 
 
-def heavy_domains(stories: DataFrame, share: float = 0.01, candidates: int = 200, tracked: int = 10000) -> DataFrame:
+def heavy_domains(stories: DataFrame, share: float = 0.01) -> DataFrame:
     """(domain, approx_share_count) of every domain holding more than
     ``share`` of the stories with a domain.
 
-    Pass one keeps a bounded frequent-items sketch per partition
-    (``approx_top_k``) and yields at most ``candidates`` domains; with
-    ``tracked`` counters its error is far below ``share``, so every heavy
-    domain is among them. Pass two counts the candidates exactly with a
-    broadcast semi-join whose size is bounded by ``candidates``. Reported
-    counts are therefore exact, and light domains never appear."""
-    rows = stories.where(F.col("url").isNotNull() & (F.col("url") != "")).select(analytics_domain(F.col("url")).alias("domain"))
-    rows = rows.where(F.col("domain") != "")
-    sketch = rows.agg(F.call_function("approx_top_k", F.col("domain"), F.lit(candidates), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("total"))
-    picked = sketch.select(F.explode("top").alias("t"), "total").select(F.col("t.item").alias("domain"), "total")
-    exact = rows.join(F.broadcast(picked.select("domain")), "domain", "left_semi").groupBy("domain").agg(
+    Counts are exact: they are combined before the shuffle, so a domain that
+    holds many rows costs one row a task."""
+    domain = analytics_domain(F.col("url"))
+    counts = stories.where(F.col("url").isNotNull() & (domain != "")).groupBy(domain.alias("domain")).agg(
         F.count(F.lit(1)).alias("approx_share_count")
     )
-    return exact.join(F.broadcast(picked), "domain").where(
-        F.col("approx_share_count") > F.lit(share) * F.col("total")
-    ).select("domain", "approx_share_count")
+    total = counts.agg(F.sum("approx_share_count")).first()[0] or 0
+    return counts.where(F.col("approx_share_count") > share * total)

@@ -60,6 +60,8 @@ def append_bronze(landing: DataFrame, path: str, rejects_path: str | None = None
     Counts come from Observations on the written plans, so reporting rows
     offered and inserted costs no extra pass."""
     spark = landing.sparkSession
+    if landing.isEmpty():
+        return BronzeAppend(0, 0, 0)
     existing = store.read_partitioned(spark, path, BRONZE)
     offered = Observation("offered")
     observed = landing.observe(offered, F.count(F.lit(1)).alias("rows"))

@@ -147,7 +147,7 @@ def list_rank(endpoint) -> "F.Column":
     latest pages by page number."""
     tag = F.regexp_extract(endpoint, r"^articles\?tag=([^&]*)", 1)
     tag_pos = F.array_position(F.array(*[F.lit(t) for t in DEVTO_TAGS]), tag)
-    page = F.regexp_extract(endpoint, r"page=(\d+)", 1)
+    page = F.regexp_extract(endpoint, r"[?&]page=(\d+)", 1)
     return (
         F.when(endpoint.startswith(TOP_LIST_PREFIX), F.lit(0))
         .when(endpoint.startswith(TAG_LIST_PREFIX), F.when(tag_pos > 0, tag_pos).otherwise(F.lit(len(DEVTO_TAGS) + 1)))

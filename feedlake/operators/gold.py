@@ -153,9 +153,17 @@ def bridge_story_tag(articles: DataFrame) -> DataFrame:
     )
 
 
-def dim_date(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
-    """One row per calendar day: yyyyMMdd key, parts, ISO weekday (Monday 1)."""
+def dim_date(
+    spark: SparkSession, facts: DataFrame | None = None, start: date = CALENDAR_START, end: date = CALENDAR_END
+) -> DataFrame:
+    """One row per calendar day: yyyyMMdd key, parts, ISO weekday (Monday 1).
+
+    Holds every day from ``start`` to ``end`` and any other day on which one
+    of ``facts`` falls."""
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("d"))
+    if facts is not None:
+        used = facts.where(F.col("date_key").isNotNull()).select(day_of(F.col("date_key")).alias("d"))
+        days = days.union(used.where(~F.col("d").between(F.lit(start), F.lit(end))).distinct())
     return days.select(
         date_key(F.col("d")).alias("date_key"),
         F.col("d").alias("full_date"),
@@ -168,6 +176,11 @@ def dim_date(spark: SparkSession, start: date = CALENDAR_START, end: date = CALE
     )
 
 
+def day_of(key: Column) -> Column:
+    """The date of a yyyyMMdd key."""
+    return F.make_date(F.floor(key / 10000).cast("int"), F.floor(key / 100).cast("int") % 100, key.cast("int") % 100)
+
+
 def dim_time(spark: SparkSession) -> DataFrame:
     """24 hours with their part of day."""
     h = F.col("id")
@@ -198,20 +211,18 @@ def snapshot_rows(facts: DataFrame, snapshot_at: Column) -> DataFrame:
 
 
 def resolve_facts(spark: SparkSession, facts: DataFrame, authors: DataFrame, domains: DataFrame) -> DataFrame:
-    """Facts with keys replaced by natural values; a fact whose author, domain
-    or date does not resolve drops out, as an inner join does. The calendar
-    and the source table have fixed sizes and are broadcast; authors and
+    """Facts with keys replaced by natural values; a fact whose author or
+    domain does not resolve drops out, as an inner join does. The date follows
+    from its key. The source table has a fixed size and is broadcast; authors and
     domains grow with the data and are joined by shuffle (AQE may still
     broadcast them when they turn out small at run time)."""
-    calendar = F.broadcast(dim_date(spark).select("date_key", F.col("full_date").alias("post_date")))
     sources = F.broadcast(dim_source(spark))
     return (
         facts.join(sources, "source_key")
         .join(authors.select("author_key", F.col("username").alias("author")), "author_key")
         .join(domains, "domain_key")
-        .join(calendar, "date_key")
         .select(
-            "source_name", "source_item_id", "author", "domain", "post_date",
+            "source_name", "source_item_id", "author", "domain", day_of(F.col("date_key")).alias("post_date"),
             F.col("hour_key").cast("int").alias("post_hour"),
             "score", "comments_count", "reactions_count", "reading_time",
         )

@@ -141,7 +141,9 @@ def table_profile(items: DataFrame, articles: DataFrame, as_of) -> DataFrame:
         ).alias("avg_7d"),
     )
     latest = rows.groupBy("source_name").agg(F.max("ts").alias("latest_at"))
-    return per_source.join(latest, "source_name").select(
+    sources = items.sparkSession.createDataFrame([(HN,), (DEVTO,)], "source_name string")
+    profile = sources.join(per_source, "source_name", "left").join(latest, "source_name", "left")
+    return profile.fillna(0, ["row_count", "today_count", "avg_7d"]).select(
         "source_name", F.col("row_count").cast("long"), "latest_at", F.col("today_count").cast("long"), F.col("avg_7d").cast("double")
     )
 

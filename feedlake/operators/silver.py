@@ -211,6 +211,12 @@ def upsert(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return current.join(updates.select(key), key, "left_anti").unionByName(updates.select(*current.columns))
 
 
+def not_older(current: DataFrame, updates: DataFrame, key: str, at: str) -> DataFrame:
+    """The ``updates`` whose time ``at`` is not before that of the current row with their key."""
+    held = current.select(F.col(key), F.col(at).alias("_held"))
+    return updates.join(held, key, "left").where(F.col("_held").isNull() | (F.col(at) >= F.col("_held"))).drop("_held")
+
+
 def constraint_violations(items: DataFrame, articles: DataFrame, snapshots: DataFrame) -> DataFrame:
     """(table_name, rule, row_id) for every row that breaks a declared rule.
 

@@ -85,7 +85,7 @@ def write_gold(items: DataFrame, articles: DataFrame, folder: str) -> dict[str,
     spark = items.sparkSession
     facts = gold.fact_rows(items, articles)
     tables = {
-        "dim_date": gold.dim_date(spark),
+        "dim_date": gold.dim_date(spark, facts),
         "dim_time": gold.dim_time(spark),
         "dim_source": gold.dim_source(spark),
         "dim_author": gold.dim_author(facts),
@@ -118,3 +118,19 @@ def gold_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
         read("dim_author", gold.dim_author(facts)),
         read("dim_domain", gold.dim_domain(facts)),
     )
+
+
+def dim_date_calendar(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the date and hour dimensions for all story facts and return both
+    as one table; the columns of the other dimension are null."""
+    items, articles = _silver(spark, data_dir)
+    folder = folder or run_dir(spark, "calendar")
+    dates, hours = gold.dim_date(spark, gold.fact_rows(items, articles)), gold.dim_time(spark)
+    store.write_build(dates, f"{folder}/dim_date")
+    store.write_build(hours, f"{folder}/dim_time")
+    dates = store.read_current(spark, f"{folder}/dim_date", dates.schema).drop("full_date").withColumnRenamed("date_key", "member_key")
+    hours = store.read_current(spark, f"{folder}/dim_time", hours.schema).withColumnRenamed("hour_key", "member_key")
+    both = dates.withColumn("dimension", F.lit("date")).unionByName(hours.withColumn("dimension", F.lit("time")), allowMissingColumns=True)
+    return both.select(
+        "dimension", F.col("member_key").cast("int"), "year", "quarter", "month", "day", "weekday", "is_weekend", "hour", "time_of_day"
+    )

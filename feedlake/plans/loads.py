@@ -3,7 +3,8 @@
 The warehouse folder holds, per source, the Bronze log, the Silver table,
 rejected envelopes and rows, the Gold tables and the run log. Every table
 is written as a new build beside the old one (see ``sources.store``), so a
-failed or concurrent run never damages what readers see.
+failed run never damages what readers see. One run at a time may write a
+warehouse: of two at once, the later build would hide the earlier one's rows.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def _slug(spec: SourceSpec) -> str:
 
 
 def _current_or(spark: SparkSession, path: str, schema: T.StructType, fallback: DataFrame | None) -> DataFrame:
-    if fallback is not None and store._log(spark, path).isEmpty():
+    if fallback is not None and store.is_new(spark, path):
         return fallback
     return store.read_current(spark, path, schema)
 
@@ -53,6 +54,11 @@ def apply_batches(
     spark = landing.sparkSession
     shared_dir(spark)
     slug = _slug(spec)
+    log_path = f"{warehouse}/pipeline_run"
+    logged = _current_or(spark, log_path, RUN_LOG, spark.createDataFrame([], RUN_LOG)).where(F.col("source") == spec.name)
+    first_times = logged.groupBy("batch_id").agg(F.min("batch_at").alias("first_at"))
+    # A batch that landed in an earlier run keeps its first time, so a late replay is not news.
+    landing = landing.join(first_times, "batch_id", "left").withColumn("landed_at", F.least("landed_at", "first_at")).drop("first_at")
     # Parse and normalise every payload once; the checkpoint in the shared
     # folder serves the checks, Silver, Gold and the run log.
     candidates = silver_candidates(landing, spec).drop("payload").checkpoint()
@@ -66,20 +72,23 @@ def apply_batches(
     )
 
     updates, rejects = silver_updates(candidates, spec, batches)
-    rejects.write.mode("append").parquet(f"{warehouse}/rejected_rows/{slug}")
+    rejects.join(first_times, "batch_id", "left_anti").write.mode("append").parquet(f"{warehouse}/rejected_rows/{slug}")
     columns = silver.ITEM_COLUMNS if spec is HN_SPEC else silver.ARTICLE_COLUMNS
     schema = HN_CONTENT if spec is HN_SPEC else DEVTO_ARTICLE
     rows = updates.select(*columns, "batch_id", F.col("batch_at").alias("processed_at"))
     silver_path = f"{warehouse}/silver/{slug}"
     current = _current_or(spark, silver_path, schema, state)
+    if not store.is_new(spark, silver_path):
+        rows = silver.not_older(current, rows, spec.key, "processed_at").checkpoint()
     store.write_build(silver.upsert(current, rows, spec.key), silver_path)
 
     if spec is HN_SPEC:
         users_path = f"{warehouse}/silver/hn_user_profile"
         users = _current_or(spark, users_path, HN_USER_PROFILE, spark.createDataFrame([], HN_USER_PROFILE))
-        store.write_build(silver.upsert(users, user_updates(landing, batches), "username"), users_path)
+        profiles = silver.not_older(users, user_updates(landing, batches), "username", "processed_at")
+        store.write_build(silver.upsert(users, profiles, "username"), users_path)
 
-    update_gold(fact_updates(candidates, spec, batches).checkpoint(), spec, warehouse, updates)
+    update_gold(fact_updates(candidates, spec, batches).checkpoint(), spec, warehouse, updates, rows.select(spec.key))
 
     report = batch_report(landing, spec, batches, candidates).select(
         "*",
@@ -89,7 +98,6 @@ def apply_batches(
         F.col("silver_rows").alias("records_processed"),
         F.col("failure").alias("error_message"),
     )
-    log_path = f"{warehouse}/pipeline_run"
     existing = _current_or(spark, log_path, RUN_LOG, spark.createDataFrame([], RUN_LOG))
     keyed = report.withColumn("k", F.concat_ws("|", "source", "batch_id"))
     merged = existing.withColumn("k", F.concat_ws("|", "source", "batch_id")).join(keyed.select("k"), "k", "left_anti")
@@ -97,9 +105,9 @@ def apply_batches(
     return report
 
 
-def update_gold(facts: DataFrame, spec: SourceSpec, warehouse: str, updates: DataFrame) -> None:
+def update_gold(facts: DataFrame, spec: SourceSpec, warehouse: str, updates: DataFrame, fresh: DataFrame) -> None:
     """Merge the loaded batches' facts into Gold: dimensions insert-if-absent,
-    facts last-writer-wins keeping their story_key, one snapshot per story
+    facts last-writer-wins for the ``fresh`` items, which no newer batch has written, one snapshot per story
     and capture hour, and (Dev.to) the story-tag bridge."""
     spark = facts.sparkSession
     g = f"{warehouse}/gold"
@@ -113,6 +121,7 @@ def update_gold(facts: DataFrame, spec: SourceSpec, warehouse: str, updates: Dat
     merge_insert("dim_domain", gold.dim_domain(facts), ["domain"])
 
     latest = silver.latest_per_key(facts.drop("batch_id"), "source_item_id", ["batch_at", "line_no"])
+    latest = latest.join(fresh, "source_item_id", "left_semi")
     new_facts = gold.fact_story(latest)
     fact_path = f"{g}/fact_story"
     current = _current_or(spark, fact_path, new_facts.schema, new_facts.limit(0))

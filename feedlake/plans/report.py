@@ -195,7 +195,7 @@ def analytics_export(
     obs = Observation("export")
     result.coalesce(1).observe(obs, F.count(F.lit(1)).alias("rows")).write.option("header", True).option(
         "escape", '"'
-    ).option("nullValue", "").csv(target)
+    ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("nullValue", "").csv(target)
     n = int(obs.get.get("rows", 0))
     return spark.createDataFrame(
         [(c, i, n) for i, c in enumerate(result.columns)], "column_name string, position int, row_count long"

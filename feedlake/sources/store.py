@@ -4,15 +4,16 @@ Parquet has no MERGE or DELETE, and a path must never be overwritten while a
 job reads it. So a write never replaces files: it adds a new *build* folder,
 ``<table>/[<part>=<value>/]build=<n>/``, and then records ``(value, n)`` in
 the table's small commit log ``<table>/_log``. Readers keep, per partition
-value, the rows of the latest committed build: a semi-join against the log,
-which is tiny, so it is broadcast and prunes the older build folders at the
-scan. A build that fails before its commit is simply never read.
+value, the rows of the latest committed build: a filter on its number
+for a table without partitions, which prunes older builds at the scan, else a
+semi-join with the log. A build that fails before its commit is simply never read.
 """
 
 from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +28,17 @@ def _new_build() -> int:
 def _log(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(_LOG_SCHEMA).parquet(f"{path}/_log")
-    except Exception:  # no build committed yet
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], _LOG_SCHEMA)
 
 
+def is_new(spark: SparkSession, path: str) -> bool:
+    """Whether no build of the table has been committed yet."""
+    return _log(spark, path).isEmpty()
+
+
 def _commit(spark: SparkSession, path: str, parts: list[str | None], build: int) -> None:
     spark.createDataFrame([(p, build) for p in parts], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{path}/_log"
@@ -66,10 +74,10 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType, part_col:
     """The committed content of a table written by the functions above."""
     log = _log(spark, path)
     if part_col is None:
-        latest = log.agg(F.max("build").alias("build"))
+        latest = log.agg(F.max("build")).first()[0]  # a literal, so that the scan lists this build only
         full = T.StructType(schema.fields + [T.StructField("build", T.LongType())])
         data = _read_or_empty(spark, path, full)
-        return data.join(F.broadcast(latest), "build", "left_semi").select(*schema.fieldNames())
+        return data.where(F.col("build") == F.lit(latest).cast("long")).select(*schema.fieldNames())
     part_type = schema[part_col].dataType
     latest = log.groupBy("part").agg(F.max("build").alias("build")).select(
         F.col("part").cast(part_type).alias(part_col), "build"
@@ -85,7 +93,9 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType, part_col:
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing written yet
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

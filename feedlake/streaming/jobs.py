@@ -22,12 +22,13 @@ from feedlake.sources.tables import LANDING, read_table
 
 
 def landing_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the landed rows of ``<data_dir>/<name>.parquet`` (or of every
-    file matching that name as new ones land)."""
-    reader = spark.readStream.schema(LANDING).option("pathGlobFilter", f"{name}.parquet")
+    """A stream of the landed rows of ``<data_dir>/<name>.parquet``: one file, or
+    a folder into which new files may land."""
+    reader = spark.readStream.schema(LANDING)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(data_dir)
+    # As a pattern the path may also name a single file, which a stream can't take otherwise.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -40,7 +41,8 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def stream_to_bronze(spark: SparkSession, data_dir: str, name: str, folder: str, with_rejects: bool) -> DataFrame:
+def stream_to_bronze(spark: SparkSession, data_dir: str, name: str, folder: str, with_rejects: bool,
+                     files_per_trigger: int | None = None) -> DataFrame:
     prepare(spark)
     path = f"{folder}/bronze"
     rejects = f"{folder}/rejected" if with_rejects else None
@@ -48,7 +50,7 @@ def stream_to_bronze(spark: SparkSession, data_dir: str, name: str, folder: str,
     def handle(batch: DataFrame, epoch_id: int) -> None:
         bronze.append_bronze(batch, path, rejects)
 
-    _run(landing_stream(spark, data_dir, name), handle, f"{folder}/_checkpoint")
+    _run(landing_stream(spark, data_dir, name, files_per_trigger), handle, f"{folder}/_checkpoint")
     return bronze.read_bronze(spark, path)
 
 

@@ -48,8 +48,34 @@ def test_load_is_idempotent_and_latest_batch_wins(spark, tmp_path):
     apply_batches(df, state, HN_SPEC, wh)
     second = sorted((r.source_item_id, r.title, r.score, r.batch_id) for r in store.read_current(spark, f"{wh}/silver/hn", schema).collect())
     assert first == second == [("0", "kept", 0, "b"), ("1", "new", 9, "b2")]
-    assert spark.read.parquet(f"{wh}/rejected_rows/hn").count() == 2
+    assert spark.read.parquet(f"{wh}/rejected_rows/hn").count() == 1
     facts = store.read_current(spark, f"{wh}/gold/fact_story", spark.read.parquet(f"{wh}/gold/fact_story").drop("build").schema)
     assert facts.count() == 1 and facts.first().score == 9
     log = spark.read.parquet(f"{wh}/pipeline_run")
     assert log.where(F.col("status") == "success").select("batch_id").distinct().count() == 2
+
+
+def test_late_replay_in_another_run_changes_nothing(spark, tmp_path):
+    def batch(name, title, at):
+        item = {"id": 1, "type": "story", "title": title, "time": 1774900000, "score": len(title)}
+        return [(name, 0, "topstories.json", None, [1], at), (name, 1, "beststories.json", None, [1], at),
+                (name, 2, "item/1.json", "1", item, at), (name, 3, "item/2.json", "2", {"type": "story"}, at)]
+
+    state, wh = items(spark, []), str(tmp_path / "wh")
+    runs = [batch("b1", "old", T0), batch("b2", "newer", "2026-04-01 01:00:00"), batch("b1", "old", "2026-04-02 00:00:00")]
+    for rows in runs:
+        apply_batches(landing(spark, rows), state, HN_SPEC, wh)
+    row = store.read_current(spark, f"{wh}/silver/hn", state.schema).first()
+    assert (row.title, row.batch_id) == ("newer", "b2")
+    facts = f"{wh}/gold/fact_story"
+    assert [r.score for r in store.read_current(spark, facts, spark.read.parquet(facts).drop("build").schema).collect()] == [5]
+    assert spark.read.parquet(f"{wh}/rejected_rows/hn").groupBy("batch_id").count().where("count > 1").isEmpty()
+
+
+def test_reading_a_table_lists_its_latest_build_only(spark, tmp_path):
+    path = str(tmp_path / "t")
+    for v in (1, 2):
+        store.write_build(spark.createDataFrame([(v,)], "v int"), path)
+    current = store.read_current(spark, path, spark.createDataFrame([], "v int").schema)
+    assert "PartitionFilters: [isnotnull(build" in current._jdf.queryExecution().toString()
+    assert len(current.inputFiles()) >= 1 and [r.v for r in current.collect()] == [2]

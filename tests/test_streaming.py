@@ -21,3 +21,16 @@ def test_stream_restart_and_replay_change_nothing(spark, sf001, tmp_path):
     assert rows(bronze.read_bronze(spark, batch_path)) == first
     # Replaying the same envelopes through the sink is a no-op.
     assert bronze.append_bronze(landing, f"{folder}/bronze").inserted == 0
+
+
+def test_landing_folder_streams_in_several_batches(spark, sf001, tmp_path):
+    from feedlake.sources.tables import read_table
+
+    landing = read_table(spark, sf001, "hn_landing")
+    landing.repartition(4).write.parquet(str(tmp_path / "in" / "hn_landing.parquet"))
+    folder = str(tmp_path / "stream")
+    streamed = stream_to_bronze(spark, str(tmp_path / "in"), "hn_landing", folder, True, files_per_trigger=1)
+    bronze.append_bronze(landing, str(tmp_path / "batch"))
+    assert len(list((tmp_path / "stream" / "_checkpoint" / "commits").glob("[0-9]*"))) >= 3
+    keys = ["endpoint", "source_item_id", "batch_id"]
+    assert rows(streamed.select(keys)) == rows(bronze.read_bronze(spark, str(tmp_path / "batch")).select(keys))

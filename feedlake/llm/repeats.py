@@ -243,7 +243,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), F.hash(text).alias("text_hash"), text.alias("text"))
     spark = documents.sparkSession
     schema = "doc_id long, text_hash int, first int, end int, anchor long, content long"
-    scanned = staged(documents.mapInArrow(_scan, schema), "segments")
+    scanned = documents.mapInArrow(_scan, schema)  # hashed twice: that costs less than keeping all segments
     # Written first, so that the joins with it can split the rows of an anchor that is everywhere.
     twice = staged(scanned.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "anchors")
     shared = staged(scanned.join(twice, "anchor"), "shared-segments")

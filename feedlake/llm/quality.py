@@ -131,11 +131,17 @@ def _metadata(batch: pa.RecordBatch, at: int) -> np.ndarray:
     return np.stack(columns, 1) if columns else np.zeros((batch.num_rows, 0))
 
 
-def train(labelled: DataFrame, label: str, metadata: tuple[str, ...] = (), sample: int = SAMPLE) -> Model:
-    """Fit a model to ``label`` (0 or 1; null rows are left out) on at most ``sample`` rows with ``doc_id`` and ``text``."""
+def train(
+    documents: DataFrame, labels: DataFrame, label: str, metadata: tuple[str, ...] = (), sample: int = SAMPLE
+) -> Model:
+    """Fit a model to the ``label`` (0 or 1; nulls are left out) of at most ``sample`` rows of ``labels``.
+
+    Both tables have ``doc_id``. The picked labels are few enough to be sent to the documents.
+    """
+    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("double").alias("_label"))
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     numbers = [F.char_length("text").cast("double").alias("_chars"), *(F.col(c).cast("double") for c in metadata)]
-    picked = labelled.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("double"), "text", *numbers)
-    picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    picked = documents.join(F.broadcast(known), "doc_id").select("doc_id", "_label", "text", *numbers)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, 2):
@@ -170,8 +176,7 @@ def learned_rows(doc_id: Column | str, parts: int = 5) -> Column:
 
 
 def _model(documents: DataFrame, labels: DataFrame) -> Model:
-    known = labels.where(learned_rows("doc_id")).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    return train(documents.select("doc_id", "text").join(known, "doc_id"), "quality")
+    return train(documents, labels.where(learned_rows("doc_id")), "quality")
 
 
 def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:

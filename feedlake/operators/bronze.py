@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedlake.session import staged
 from feedlake.sources import store
 from feedlake.sources.landing import bronze_key, first_copies
 from feedlake.sources.tables import I, S, TS, _schema
@@ -62,7 +63,8 @@ def append_bronze(landing: DataFrame, path: str, rejects_path: str | None = None
     spark = landing.sparkSession
     if landing.isEmpty():
         return BronzeAppend(0, 0, 0)
-    existing = store.read_partitioned(spark, path, BRONZE)
+    batches = staged(landing.select("batch_id").distinct(), "bronze-batches")  # small, so the scan reads their partitions only
+    existing = store.read_partitioned(spark, path, BRONZE).join(batches, "batch_id", "left_semi")
     offered = Observation("offered")
     observed = landing.observe(offered, F.count(F.lit(1)).alias("rows"))
     inserted = Observation("inserted")
@@ -71,7 +73,9 @@ def append_bronze(landing: DataFrame, path: str, rejects_path: str | None = None
     n_rejected = 0
     if rejects_path is not None:
         rejected = Observation("rejected")
-        rejected_envelopes(landing).observe(rejected, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
+        key = ["batch_id", "line_no", "landed_at"]
+        listed = store.read_partitioned(spark, rejects_path, REJECTED).select(key)
+        rejected_envelopes(landing).join(listed, key, "left_anti").observe(rejected, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
             rejects_path
         )
         n_rejected = rejected.get.get("rows", 0)

@@ -20,9 +20,10 @@ from feedlake.operators.loads import (
     user_updates,
 )
 from feedlake.plans.gold import SNAPSHOT
-from feedlake.session import prepare, run_dir, shared_dir
+from feedlake.session import prepare, run_dir, shared_dir, staged
 from feedlake.sources import store
-from feedlake.sources.tables import DEVTO_ARTICLE, HN_CONTENT, HN_USER_PROFILE, read_table
+from feedlake.sources.batch_files import landed_rows, readable_parts, whole_batches
+from feedlake.sources.tables import DEVTO_ARTICLE, HN_CONTENT, HN_USER_PROFILE, LANDING, read_table
 
 RUN_LOG = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("batch_id", T.StringType()),
@@ -45,20 +46,55 @@ def _current_or(spark: SparkSession, path: str, schema: T.StructType, fallback:
     return store.read_current(spark, path, schema)
 
 
+def log_runs(report: DataFrame, path: str) -> None:
+    """Store run-log rows, replacing those of the same source and batch."""
+    log = _current_or(report.sparkSession, path, RUN_LOG, report.sparkSession.createDataFrame([], RUN_LOG))
+    kept = log.join(report.select("source", "batch_id"), ["source", "batch_id"], "left_anti")
+    store.write_build(kept.unionByName(report.select(*RUN_LOG.fieldNames())), path)
+
+
+def unfinished(landing: DataFrame, path: str, loaded: DataFrame) -> DataFrame:
+    """Keep the landed rows under ``path`` and return all rows, of this and of
+    earlier runs, of the batches that have to be loaded.
+
+    Those are batches that no run has loaded, or that have grown since, so a
+    batch may arrive in any number of parts. Loaded batches of the same hours
+    come along, as the latest one gives an hour's snapshots. A row
+    equal to a kept one in every column is taken for the same row, offered again.
+    """
+    spark = landing.sparkSession
+    columns = LANDING.fieldNames()
+    offered = staged(landing.select("batch_id").distinct(), "offered-batches")
+    kept = store.read_partitioned(spark, path, LANDING).select(columns)
+    new = landing.select(columns).exceptAll(kept.join(offered, "batch_id", "left_semi"))
+    store.append_partitioned(new, path, "batch_id")
+
+    kept = store.read_partitioned(spark, path, LANDING).select(columns)
+    found = kept.join(offered, "batch_id", "left_semi").groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n"), F.date_trunc("hour", F.min("landed_at")).alias("hour")
+    )
+    due = staged(found.join(loaded.select("batch_id", "envelopes"), "batch_id", "left").where("envelopes is null or envelopes != n"), "due-batches")
+    neighbours = loaded.withColumn("hour", F.date_trunc("hour", "batch_at")).join(due.select("hour"), "hour", "left_semi")
+    ids = staged(due.select("batch_id").union(neighbours.select("batch_id")).distinct(), "batches-to-load")
+    return kept.join(ids, "batch_id", "left_semi")
+
+
 def apply_batches(
     landing: DataFrame, state: DataFrame, spec: SourceSpec, warehouse: str, min_details: int = 500, as_of=None
 ) -> DataFrame:
-    """Apply every loadable batch of ``landing`` to the warehouse and return
-    the run-log rows of these batches. ``state`` is the Silver table to
+    """Apply every loadable batch of ``landing`` that isn't loaded yet to the
+    warehouse and return the run-log rows of these batches. ``state`` is the Silver table to
     start from when the warehouse has none yet."""
     spark = landing.sparkSession
     shared_dir(spark)
     slug = _slug(spec)
     log_path = f"{warehouse}/pipeline_run"
-    logged = _current_or(spark, log_path, RUN_LOG, spark.createDataFrame([], RUN_LOG)).where(F.col("source") == spec.name)
-    first_times = logged.groupBy("batch_id").agg(F.min("batch_at").alias("first_at"))
-    # A batch that landed in an earlier run keeps its first time, so a late replay is not news.
-    landing = landing.join(first_times, "batch_id", "left").withColumn("landed_at", F.least("landed_at", "first_at")).drop("first_at")
+    silver_path = f"{warehouse}/silver/{slug}"
+    log = _current_or(spark, log_path, RUN_LOG, spark.createDataFrame([], RUN_LOG))
+    loaded = staged(log.where((F.col("source") == spec.name) & (F.col("status") == "success")), "loaded-batches")
+    landing = unfinished(landing, f"{warehouse}/landed/{slug}", loaded)
+    if landing.isEmpty() and not store.is_new(spark, silver_path):
+        return log.limit(0)
     # Parse and normalise every payload once; the checkpoint in the shared
     # folder serves the checks, Silver, Gold and the run log.
     candidates = silver_candidates(landing, spec).drop("payload").checkpoint()
@@ -72,14 +108,16 @@ def apply_batches(
     )
 
     updates, rejects = silver_updates(candidates, spec, batches)
-    rejects.join(first_times, "batch_id", "left_anti").write.mode("append").parquet(f"{warehouse}/rejected_rows/{slug}")
+    rejects_path = f"{warehouse}/rejected_rows/{slug}"
+    listed = store.read_partitioned(spark, rejects_path, rejects.schema).select("batch_id", "line_no")
+    rejects.join(listed, ["batch_id", "line_no"], "left_anti").write.mode("append").parquet(rejects_path)
     columns = silver.ITEM_COLUMNS if spec is HN_SPEC else silver.ARTICLE_COLUMNS
     schema = HN_CONTENT if spec is HN_SPEC else DEVTO_ARTICLE
     rows = updates.select(*columns, "batch_id", F.col("batch_at").alias("processed_at"))
-    silver_path = f"{warehouse}/silver/{slug}"
     current = _current_or(spark, silver_path, schema, state)
-    if not store.is_new(spark, silver_path):
-        rows = silver.not_older(current, rows, spec.key, "processed_at").checkpoint()
+    # Any batch replaces a row of the first state; among loaded batches the newest counts.
+    held = current.join(loaded.select("batch_id"), "batch_id", "left_semi")
+    rows = silver.not_older(held, rows, spec.key, "processed_at").checkpoint()
     store.write_build(silver.upsert(current, rows, spec.key), silver_path)
 
     if spec is HN_SPEC:
@@ -98,10 +136,7 @@ def apply_batches(
         F.col("silver_rows").alias("records_processed"),
         F.col("failure").alias("error_message"),
     )
-    existing = _current_or(spark, log_path, RUN_LOG, spark.createDataFrame([], RUN_LOG))
-    keyed = report.withColumn("k", F.concat_ws("|", "source", "batch_id"))
-    merged = existing.withColumn("k", F.concat_ws("|", "source", "batch_id")).join(keyed.select("k"), "k", "left_anti")
-    store.write_build(merged.unionByName(keyed.select(*merged.columns)).drop("k"), log_path)
+    log_runs(report, log_path)
     return report
 
 
@@ -175,3 +210,37 @@ def devto_daily_load(
     """Load every landed Dev.to batch that passes its check with
     ``min_details`` and return the Silver article table after the last one."""
     return _load(spark, data_dir, DEVTO_SPEC, "devto_landing", "devto_article", warehouse, min_details, as_of)
+
+
+def batch_file_load(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, min_details: int = 500
+) -> DataFrame:
+    """Load the JSON batch files of both sites and return their Silver state.
+
+    A batch is loaded once all its parts can be read; until then the run log
+    lists it as incomplete. Files that can't be read are listed aside."""
+    prepare(spark)
+    folder = warehouse or run_dir(spark, "file-load")
+    files = read_table(spark, data_dir, "landing_file")
+    parts = staged(readable_parts(files), "readable-parts")
+    whole = staged(whole_batches(parts), "whole-batches")
+    landed = staged(landed_rows(parts.join(whole, ["source_name", "batch_id"], "left_semi")), "landed-files")
+
+    readable = parts.select("source_name", "batch_id", "part_no")
+    missing = files.select("file_id", "source_name", "batch_id", "part_no", "arrived_at").join(readable, ["source_name", "batch_id", "part_no"], "left_anti")
+    store.write_build(missing, f"{folder}/unreadable_files")
+    waiting = files.groupBy(F.col("source_name").alias("source"), "batch_id").agg(F.min("extracted_at").alias("batch_at"))
+    waiting = waiting.join(whole.withColumnRenamed("source_name", "source"), ["source", "batch_id"], "left_anti")
+    unset = {f.name: F.lit(None).cast(f.dataType) for f in RUN_LOG.fields if f.name not in waiting.columns}
+    log_runs(waiting.withColumns(unset | {"status": F.lit("incomplete")}), f"{folder}/pipeline_run")
+
+    states = []
+    for spec, name, schema, details in ((HN_SPEC, "hn_content", HN_CONTENT, 0), (DEVTO_SPEC, "devto_article", DEVTO_ARTICLE, min_details)):
+        rows = landed.where(F.col("source_name") == spec.name).select(LANDING.fieldNames())
+        apply_batches(rows, read_table(spark, data_dir, name), spec, folder, details)
+        states.append(store.read_current(spark, f"{folder}/silver/{_slug(spec)}", schema).withColumn("source_name", F.lit(spec.name)))
+    items, articles = states
+    items = items.withColumn("reactions_count", F.lit(0))
+    articles = articles.withColumnRenamed("published_at", "posted_at").withColumn("score", F.lit(0))
+    columns = ["source_name", "source_item_id", "batch_id", "author_username", "title", "posted_at", "score", "comments_count", "reactions_count", "is_valid"]
+    return items.select(columns).unionByName(articles.select(columns))

@@ -43,6 +43,11 @@ STORY_SNAPSHOT = _schema(
     ("score", I), ("comments_count", I), ("captured_at", TS),
 )
 
+LANDING_FILE = _schema(
+    ("file_id", S), ("source_name", S), ("batch_id", S), ("extracted_at", TS), ("part_no", I), ("part_count", I),
+    ("format", S), ("body", S), ("arrived_at", TS),
+)
+
 DAG_REGISTRY = _schema(("dag_id", S), ("schedule", S), ("is_paused", B), ("registered_at", TS))
 
 DAG_RUNS = _schema(("dag_id", S), ("run_id", S), ("state", S), ("run_after", TS), ("logical_date", TS))
@@ -50,6 +55,7 @@ DAG_RUNS = _schema(("dag_id", S), ("run_id", S), ("state", S), ("run_after", TS)
 SCHEMAS = {
     "hn_landing": LANDING,
     "devto_landing": LANDING,
+    "landing_file": LANDING_FILE,
     "hn_content": HN_CONTENT,
     "devto_article": DEVTO_ARTICLE,
     "story_snapshot": STORY_SNAPSHOT,

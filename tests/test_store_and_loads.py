@@ -3,10 +3,11 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from feedlake.operators.loads import HN_SPEC
+from feedlake.plans.gold import SNAPSHOT
 from feedlake.plans.loads import apply_batches
 from feedlake.sources import store
 
-from helpers import items, landing
+from helpers import items, landing, ts
 
 T0 = "2026-04-01 00:00:00"
 
@@ -79,3 +80,40 @@ def test_reading_a_table_lists_its_latest_build_only(spark, tmp_path):
     current = store.read_current(spark, path, spark.createDataFrame([], "v int").schema)
     assert "PartitionFilters: [isnotnull(build" in current._jdf.queryExecution().toString()
     assert len(current.inputFiles()) >= 1 and [r.v for r in current.collect()] == [2]
+
+
+def test_any_order_and_split_of_landed_rows_gives_the_same_warehouse(spark, tmp_path):
+    def batch(name, title, at):
+        item = {"id": 1, "type": "story", "title": title, "time": 1774900000, "score": len(title)}
+        return [(name, 0, "topstories.json", None, [1], at), (name, 1, "beststories.json", None, [1], at),
+                (name, 2, "item/1.json", "1", item, at), (name, 3, "item/2.json", "2", {"type": "story"}, at),
+                (name, 4, None, None, None, at)]
+
+    old, new = batch("b1", "old", T0), batch("b2", "newer", "2026-04-01 00:30:00")
+    state = items(spark, [dict(source_item_id="1", title="first", processed_at=ts("2026-04-05 00:00:00"))])
+
+    def load(name, *runs):
+        wh = str(tmp_path / name)
+        for rows in runs:
+            apply_batches(landing(spark, rows), state, HN_SPEC, wh)
+        found = [store.read_current(spark, f"{wh}/silver/hn", state.schema)]
+        for table in ("gold/fact_story", "pipeline_run"):
+            found.append(store.read_current(spark, f"{wh}/{table}", spark.read.parquet(f"{wh}/{table}").drop("build").schema))
+        found.append(store.read_current(spark, f"{wh}/gold/fact_story_snapshot", SNAPSHOT, "snapshot_date"))
+        found += [spark.read.parquet(f"{wh}/{t}/hn").select("batch_id", "line_no") for t in ("rejected_rows", "rejected_envelopes")]
+        return [sorted(map(str, t.collect())) for t in found]
+
+    once = load("once", old + new)
+    assert "newer" in once[0][0] and [len(t) for t in once] == [1, 1, 2, 1, 2, 2]
+    assert load("split", new + old[2:], old[:2]) == once
+
+
+def test_loading_the_same_rows_again_writes_no_table(spark, tmp_path):
+    rows = [("b1", 0, "topstories.json", None, [1], T0), ("b1", 1, "beststories.json", None, [1], T0),
+            ("b1", 2, "item/1.json", "1", {"id": 1, "title": "t", "time": 1774900000}, T0)]
+    state, wh = items(spark, []), str(tmp_path / "wh")
+    builds = []
+    for _ in range(2):
+        apply_batches(landing(spark, rows), state, HN_SPEC, wh)
+        builds.append(spark.read.parquet(f"{wh}/silver/hn/_log").count())
+    assert builds == [1, 1]

@@ -117,3 +117,9 @@ def test_empty_tables(spark, documents):
         chat.format_conversations(spark.createDataFrame([], "conv_id long, turn int, role string, text string")),
     ):
         assert result.count() == 0
+
+
+def test_next_comparison_starts_from_the_smallest_group(spark):
+    rows = [(7, 1, 9, 1), (7, 2, 9, 1), (7, 3, 2, 3), (7, 4, 5, 4), (8, 5, 1, 5), (8, 6, 1, 6)]
+    members = spark.createDataFrame(rows, "bucket long, doc long, shared long, group long")
+    assert {tuple(r) for r in near_duplicates._middles(members).collect()} == {(7, 4, 4), (8, 5, 5)}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.numeric import ratio_2dp, round_2dp
 from feedlake.functions.time import MICROS_PER_HOUR, as_datetime, hours_between_2dp
 from feedlake.functions.urls import analytics_domain
+from feedlake.operators.snapshots import snapshot_current
 from feedlake.sources.tables import DEVTO, HN
 
 # Words dropped from titles before counting keywords, as the topic report
@@ -101,27 +102,28 @@ def trending_domains(items: DataFrame, as_of, days: int = 7, n: int = 20) -> Dat
 
 def viral_velocity(items: DataFrame, snapshots: DataFrame, window_hours: int = 2, n: int = 10) -> DataFrame:
     """Stories whose score grew fastest across the snapshots taken in
-    [posted_at, posted_at + window_hours). ``snapshots`` is the current
-    snapshot view (one row per story and hour)."""
+    [posted_at, posted_at + window_hours). Of the snapshot log only those
+    are reduced to one for each story and hour."""
     stories = valid_stories(items).where(F.col("title").isNotNull() & F.col("posted_at").isNotNull()).select(
         "source_item_id", "title", F.col("author_username").alias("author"), "posted_at"
     )
-    snaps = snapshots.where(F.col("source_name") == HN).select("source_item_id", "snapshot_at", "score")
-    joined = stories.join(snaps, "source_item_id").where(
-        (F.col("snapshot_at") >= F.col("posted_at"))
-        & (F.col("snapshot_at") < F.col("posted_at") + F.make_dt_interval(hours=F.lit(window_hours)))
+    in_window = (F.col("snapshot_at") >= F.col("posted_at")) & (
+        F.col("snapshot_at") < F.col("posted_at") + F.make_dt_interval(hours=F.lit(window_hours))
     )
+    posted = stories.select(F.col("source_item_id").alias("story"), "posted_at")
+    early = snapshots.where(F.col("source_name") == HN).join(posted, (F.col("source_item_id") == F.col("story")) & in_window, "left_semi")
+    snaps = snapshot_current(early).select("source_item_id", "snapshot_at", "score")
+    joined = stories.join(snaps, "source_item_id").where(in_window)
     per_story = (
         joined.groupBy("source_item_id", "title", "author")
         .agg(
             F.count(F.lit(1)).alias("snapshot_count"),
-            F.count_distinct("snapshot_at").alias("times"),
             F.min_by("score", "snapshot_at").alias("first_score"),
             F.max_by("score", "snapshot_at").alias("latest_score"),
             F.min("snapshot_at").alias("first_snapshot_at"),
             F.max("snapshot_at").alias("latest_snapshot_at"),
         )
-        .where(F.col("times") >= 2)
+        .where(F.col("first_snapshot_at") < F.col("latest_snapshot_at"))
         .withColumn("score_growth", (F.col("latest_score") - F.col("first_score")).cast("int"))
         .withColumn(
             "score_growth_per_hour",

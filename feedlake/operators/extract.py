@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.json import field_type, integer_elements, is_present, parse, shape, string_field
 from feedlake.session import shared_dir
-from feedlake.sources.landing import batch_file, bronze_key
+from feedlake.sources.landing import batch_file, batch_file_rows, bronze_key
 
 HN_FEEDS = ["topstories.json", "beststories.json"]
 
@@ -43,7 +43,7 @@ def _positions(ids: DataFrame, id_col: str, order_col: str) -> DataFrame:
 def feed_item_ids(landing: DataFrame, max_per_feed: int | None = None) -> DataFrame:
     """(batch_id, position, item_id): the integer entries of the top and best
     feeds, cut to ``max_per_feed`` first, deduplicated in first-seen order."""
-    feeds = _first_per_endpoint(batch_file(landing).where(F.col("endpoint").isin(HN_FEEDS)))
+    feeds = _first_per_endpoint(batch_file_rows(landing, F.col("endpoint").isin(HN_FEEDS)))
     entries = F.try_variant_get(parse(F.col("payload")), "$", "array<variant>")
     if max_per_feed is not None:
         entries = F.slice(entries, 1, max_per_feed)
@@ -67,7 +67,7 @@ def item_bodies(landing: DataFrame) -> DataFrame:
     """(batch_id, endpoint, line_no, payload, is_object, kids) of each batch's
     first item envelope per endpoint; kids are the integer ``kids`` of object
     bodies."""
-    bodies = _first_per_endpoint(batch_file(landing).where(F.col("endpoint").startswith("item/")))
+    bodies = _first_per_endpoint(batch_file_rows(landing, F.col("endpoint").startswith("item/")))
     is_object = shape(F.col("payload")) == "object"
     return bodies.select(
         "batch_id", "endpoint", "line_no", "payload",
@@ -158,8 +158,8 @@ def list_rank(endpoint) -> "F.Column":
 def listed_article_ids(landing: DataFrame) -> DataFrame:
     """(batch_id, position, article_id): distinct integer ids of the objects
     in the list responses, in first-seen order."""
-    lists = batch_file(landing).select("batch_id", "line_no", "payload", list_rank(F.col("endpoint")).alias("list_rank"))
-    lists = lists.where(F.col("list_rank").isNotNull())
+    rank = list_rank(F.col("endpoint"))
+    lists = batch_file_rows(landing, rank.isNotNull()).select("batch_id", "line_no", "payload", rank.alias("list_rank"))
     entries = F.try_variant_get(parse(F.col("payload")), "$", "array<variant>")
     exploded = lists.select("batch_id", "list_rank", "line_no", F.posexplode(entries).alias("pos", "e"))
     ids = exploded.where(field_type(F.col("e"), "$.id").isin("BIGINT", "BOOLEAN")).select(
@@ -189,7 +189,7 @@ def resolve_items(landing: DataFrame) -> DataFrame:
 def resolve_articles(landing: DataFrame) -> DataFrame:
     """(batch_id, article_id, status): 'found' when the batch holds an object
     detail body for a listed id, else 'gone' (skipped by the load)."""
-    details = _first_per_endpoint(batch_file(landing).where(F.col("endpoint").rlike(DETAIL_PATTERN))).select(
+    details = _first_per_endpoint(batch_file_rows(landing, F.col("endpoint").rlike(DETAIL_PATTERN))).select(
         "batch_id", "endpoint", (shape(F.col("payload")) == "object").alias("is_object")
     )
     return (
@@ -206,7 +206,7 @@ def resolve_articles(landing: DataFrame) -> DataFrame:
 def check_story_extract(landing: DataFrame) -> DataFrame:
     """Per HN batch: feed, item and response counts; passes with both feeds
     and at least one item response."""
-    counts = batch_file(landing).groupBy("batch_id").agg(
+    counts = batch_file(landing.select("batch_id", "line_no", "landed_at", "endpoint")).groupBy("batch_id").agg(
         F.count_if(F.col("endpoint").isin(HN_FEEDS)).alias("feed_count"),
         F.count_if(F.col("endpoint").startswith("item/")).alias("item_count"),
         F.count(F.lit(1)).alias("response_count"),
@@ -218,7 +218,8 @@ def check_article_extract(landing: DataFrame, min_details: int = 500) -> DataFra
     """Per Dev.to batch: envelope counts and the first failed rule, in order
     malformed, top, tags, latest, details."""
     ep = F.col("endpoint")
-    counts = batch_file(landing).groupBy("batch_id").agg(
+    flagged = landing.withColumn("payload", F.when(F.col("payload").isNotNull(), F.lit("")))
+    counts = batch_file(flagged).groupBy("batch_id").agg(
         F.count_if(ep.isNull() | F.col("payload").isNull()).alias("malformed"),
         F.count_if(ep.startswith(TOP_LIST_PREFIX + "7")).alias("top"),
         F.count_if(ep.startswith(TAG_LIST_PREFIX)).alias("tags"),

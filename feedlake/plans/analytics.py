@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.operators import analytics as A
-from feedlake.operators.snapshots import snapshot_current
 from feedlake.plans import DEFAULT_AS_OF
 from feedlake.session import prepare
 from feedlake.sources.tables import read_table
@@ -28,8 +27,8 @@ def trending_domains(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, da
 
 
 def viral_velocity(spark: SparkSession, data_dir: str, window_hours: int = 2, n: int = 10) -> DataFrame:
-    snaps = snapshot_current(read_table(prepare(spark), data_dir, "story_snapshot"))
-    return A.viral_velocity(_items(spark, data_dir), snaps, window_hours, n)
+    items = _items(spark, data_dir)
+    return A.viral_velocity(items, read_table(spark, data_dir, "story_snapshot"), window_hours, n)
 
 
 def tag_popularity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30, n: int = 10) -> DataFrame:

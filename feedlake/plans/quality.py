@@ -11,7 +11,7 @@ from feedlake.functions.time import as_datetime, local_date
 from feedlake.operators import quality as Q
 from feedlake.operators.silver import latest_per_key
 from feedlake.plans import DEFAULT_AS_OF, DEFAULT_REPORT_TZ
-from feedlake.session import prepare
+from feedlake.session import prepare, run_dir, staged
 from feedlake.sources import store
 from feedlake.sources.tables import DEVTO, HN, read_table
 
@@ -134,7 +134,6 @@ def quality_gate_daily(
     """The daily gate; stores its check results, daily status and alert, and
     builds the daily report whatever the verdict."""
     from feedlake.plans.report import build_daily_report
-    from feedlake.session import run_dir
 
     items, articles = _silver(spark, data_dir)
     registry, runs = _runs(spark, data_dir)
@@ -162,8 +161,8 @@ def _schema(ddl: str):
 
 
 def record_gates(gates: DataFrame, results: DataFrame, folder: str) -> None:
-    """Upsert the check results per (date, check, source) and the daily status
-    per date, and append the alert rows."""
+    """Upsert the check results per (date, check, source), and the daily status
+    and the alerts per date, so that a rerun adds nothing."""
     spark = gates.sparkSession
     # One date per gate run: a small list naming the partitions to replace.
     dates = [r[0] for r in gates.select("status_date").distinct().collect()]
@@ -171,14 +170,24 @@ def record_gates(gates: DataFrame, results: DataFrame, folder: str) -> None:
     new = upsert_status(gates)
     keep = stored.join(new.select("status_date"), "status_date", "left_anti").where(F.col("status_date").isin(dates))
     store.replace_partitions(keep.unionByName(new), f"{folder}/daily_pipeline_status", "status_date", dates)
-    checked = upsert_results(results)
+    store_results(upsert_results(results), folder)
+    store.replace_partitions(Q.alerts(gates), f"{folder}/quality_alerts", "status_date", dates)
+
+
+def store_results(checked: DataFrame, folder: str) -> None:
+    """Replace the stored result of each (date, check, source) in ``checked``."""
+    spark = checked.sparkSession
+    # One value per day of the checks.
     check_dates = [r[0] for r in checked.select("check_date").distinct().collect()]
-    prior = store.read_current(spark, f"{folder}/data_quality_result", _schema(RESULT_SCHEMA), "check_date").where(
-        F.col("check_date").isin(check_dates)
-    )
+    prior = stored_results(spark, folder).where(F.col("check_date").isin(check_dates))
     merged = prior.join(checked.select("check_date", "check_name", "source_name"), ["check_date", "check_name", "source_name"], "left_anti")
-    store.replace_partitions(merged.unionByName(checked), f"{folder}/data_quality_result", "check_date", check_dates)
-    Q.alerts(gates).write.mode("append").parquet(f"{folder}/quality_alerts")
+    store.replace_partitions(
+        merged.unionByName(checked).repartition("check_date"), f"{folder}/data_quality_result", "check_date", check_dates
+    )
+
+
+def stored_results(spark: SparkSession, folder: str) -> DataFrame:
+    return store.read_current(spark, f"{folder}/data_quality_result", _schema(RESULT_SCHEMA), "check_date")
 
 
 def upsert_status(gates: DataFrame) -> DataFrame:
@@ -219,9 +228,14 @@ def quality_alerts(
     return Q.alerts(gates)
 
 
-def quality_check_backfill(spark: SparkSession, data_dir: str, start: str = "2026-02-02", end: str = "2026-04-01") -> DataFrame:
-    """The three checks for both sources at 23:00 UTC of every day in the span."""
+def quality_check_backfill(
+    spark: SparkSession, data_dir: str, start: str = "2026-02-02", end: str = "2026-04-01", warehouse: str | None = None
+) -> DataFrame:
+    """The three checks for both sources at 23:00 UTC of every day in the span,
+    stored like the daily gate's results: a rerun replaces them."""
     items, articles = _silver(spark, data_dir)
     as_ofs = _days(date.fromisoformat(start), date.fromisoformat(end), "23:00:00")
-    results = check_results(items, articles, as_ofs)
-    return upsert_results(results).select("check_date", *Q.RESULT_COLUMNS)
+    folder = warehouse or run_dir(spark, "quality")
+    store_results(staged(upsert_results(check_results(items, articles, as_ofs)), "quality-results"), folder)
+    days = [as_datetime(a).date() for a in as_ofs]
+    return stored_results(spark, folder).where(F.col("check_date").isin(days)).select("check_date", *Q.RESULT_COLUMNS)

@@ -70,11 +70,13 @@ def build_daily_report(items: DataFrame, articles: DataFrame, as_of, tz: str, fo
 
     Each table is partitioned by report_date and the date's rows are replaced
     as a whole, so an empty section empties that date. The summary is written
-    last and serves as the marker that the date is complete."""
+    last and serves as the marker that the date is complete. The inputs'
+    columns may have any of the names the report accepts."""
     from zoneinfo import ZoneInfo
 
     spark = items.sparkSession
     day = as_datetime(as_of).astimezone(ZoneInfo(tz)).date()
+    items, articles = R.conform_columns(items, R.STORY_INPUT), R.conform_columns(articles, R.ARTICLE_INPUT)
     counts = []
     for name, df in sections(items, articles, as_of, tz).items():
         obs = Observation(name)

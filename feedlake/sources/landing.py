@@ -20,14 +20,21 @@ def bronze_key(sid: Column | None = None) -> Column:
 
 def batch_file(landing: DataFrame) -> DataFrame:
     """One row per (batch_id, line_no): the earliest landed copy, so a replayed
-    batch adds nothing. A min over a struct is a hash aggregate with a
-    map-side combine, so copies are folded before the shuffle."""
-    first = F.min(F.struct("landed_at", "endpoint", "source_item_id", "payload")).alias("r")
+    batch adds nothing. Columns that ``landing`` was selected without are
+    neither read nor shuffled."""
+    held = [c for c in ("landed_at", "endpoint", "source_item_id", "payload") if c in landing.columns]
+    first = F.min(F.struct(*held)).alias("r")
     return landing.groupBy("batch_id", "line_no").agg(first).select(
-        "batch_id", "line_no", "r.endpoint", "r.source_item_id", "r.payload", "r.landed_at"
+        "batch_id", "line_no", *[f"r.{c}" for c in ("endpoint", "source_item_id", "payload", "landed_at") if c in held]
     )
 
 
+def batch_file_rows(landing: DataFrame, wanted: Column) -> DataFrame:
+    """The rows of ``batch_file`` whose endpoint meets ``wanted``. All others
+    are shuffled without their payloads: they only matter as earlier copies."""
+    return batch_file(landing.withColumn("payload", F.when(wanted, F.col("payload")))).where(wanted)
+
+
 def batch_times(landing: DataFrame) -> DataFrame:
     """(batch_id, batch_at): each batch's earliest landed_at, which orders the batches."""
     return landing.groupBy("batch_id").agg(F.min("landed_at").alias("batch_at"))

@@ -3,6 +3,7 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,3 +124,24 @@ def test_next_comparison_starts_from_the_smallest_group(spark):
     rows = [(7, 1, 9, 1), (7, 2, 9, 1), (7, 3, 2, 3), (7, 4, 5, 4), (8, 5, 1, 5), (8, 6, 1, 6)]
     members = spark.createDataFrame(rows, "bucket long, doc long, shared long, group long")
     assert {tuple(r) for r in near_duplicates._middles(members).collect()} == {(7, 4, 4), (8, 5, 5)}
+
+
+@pytest.mark.parametrize("compared", [near_duplicates.COMPARED, 4000])
+def test_near_duplicates_among_many_texts_with_one_long_passage(spark, monkeypatch, compared):
+    """Sixty pairs of near copies share most of their text with all others, so buckets hold many groups."""
+    monkeypatch.setattr(near_duplicates, "COMPARED", compared)
+    texts = [f"{prose(0, 400)} {prose(100 + i // 2, 25)} {prose(200 + i, 8)}" for i in range(120)]
+    texts += [str(i) for i in range(13000)]  # the passage is then in less than one of a hundred texts
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(rows, 0.9).where("doc_id < 120").collect()
+    assert {r.doc_id: r.class_id for r in groups} == {i: i - i % 2 for i in range(120)}
+
+
+def test_shared_weights_equal_a_count_by_pairs():
+    r = random.Random(3)
+    sets = [{r.randrange(40): r.choice([0.3, 1, 2, 5]) for _ in range(20)} for _ in range(12)]
+    found = [np.array(sorted(s), np.uint64) for s in sets]
+    got = near_duplicates.shared_weights(found, [np.array([s[k] for k in sorted(s)], np.float32) for s in sets])
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            assert i == j or abs(got[i, j] - sum(min(a[k], b[k]) for k in a.keys() & b.keys())) < 1e-5

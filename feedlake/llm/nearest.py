@@ -5,7 +5,8 @@ made of ``HASHES`` random projections, each cut into intervals of ``WIDTH``.
 A query doesn't only look into its own bucket: given its projections, the
 probability that a neighbour with a cosine of ``EXPECTED`` falls into a bucket is
 known, and the ``PROBES`` likeliest buckets of each table are visited. The
-candidates of all tables are merged and ranked by their exact cosine.
+candidates of all tables are merged and ranked by their exact cosine. A query that
+meets fewer vectors than it wants is compared with all vectors, block by block.
 
 Equal vectors are folded into one before hashing, with the smallest ids kept that any
 answer can need. Index rows and probes of a bucket meet in one task,
@@ -27,6 +28,8 @@ from feedlake.session import staged
 TABLES, HASHES, PROBES = 12, 8, 14
 WIDTH = 2.0
 EXPECTED = 0.42
+#: Queries that one task compares with its block of all vectors.
+SCANNED = 1 << 14
 
 
 class Hashing:
@@ -151,13 +154,34 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 5) -> DataFr
     search, schema = _search(size, neighbours + 1)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     meeting = placed(classes.where("asked"), True).union(placed(classes, False)).repartition(partitions, "table", "bucket")
-    found = meeting.sortWithinPartitions("table", "bucket", "kind").mapInArrow(search, schema)
+    searched = lambda df: df.sortWithinPartitions("table", "bucket", "kind").mapInArrow(search, schema).where("query != found")
     itself = classes.where("asked").select(F.col("class").alias("query"), F.col("class").alias("found"), F.lit(1.0).alias("score"))
-    best = found.where("query != found").groupBy("query", "found").agg(F.max("score").alias("score")).union(itself)
+    first = Window.partitionBy("query").orderBy(F.desc("score"), "found")
+
+    def nearest_classes(found: DataFrame) -> DataFrame:
+        best = found.groupBy("query", "found").agg(F.max("score").alias("score")).union(itself)
+        return best.withColumn("n", F.row_number().over(first)).where(F.col("n") <= neighbours + 1)
+
+    near = staged(nearest_classes(searched(meeting)), "nearest")
+    sizes = classes.select(F.col("class").alias("found"), F.size("ids").alias("ids"))
+    met = near.join(sizes, "found").groupBy(F.col("query").alias("class")).agg(F.sum("ids").alias("met"))
+    lacking = staged(met.where(F.col("met") <= neighbours).select("class").join(classes, "class").select("class", "embedding"), "lacking")
+    count = lacking.count()
+    if count:
+        # Every group of these queries meets every block of all vectors.
+        groups = -(-count // SCANNED)
+        spread = lambda n: F.pmod(F.xxhash64("class"), F.lit(n)).cast("long")
+        each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+        row = lambda kind: (F.lit(kind).cast("long").alias("kind"), "class", "embedding")
+        asking = lacking.select(spread(groups).alias("table"), each(partitions).alias("bucket"), *row(0))
+        every = classes.select(each(groups).alias("table"), spread(partitions).alias("bucket"), *row(1))
+        scanned = searched(asking.union(every).repartition(partitions, "table", "bucket"))
+        near = near.join(lacking.select(F.col("class").alias("query")), "query", "left_anti").select("query", "found", "score", "n").union(
+            nearest_classes(scanned).join(lacking.select(F.col("class").alias("query")), "query", "left_semi")
+        )
 
     order = lambda *by: Window.partitionBy(*by).orderBy(F.desc("score"), "vec_id")
     members = classes.select(F.col("class").alias("found"), F.explode("ids").alias("vec_id"))
-    near = best.withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "found"))).where(F.col("n") <= neighbours + 1)
     answers = near.join(members, "found").withColumn("n", F.row_number().over(order("query"))).where(F.col("n") <= neighbours + 1)
     answers = answers.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("n", "vec_id", "score"))).alias("near"))
     asked = rows.where("is_query").join(classes.select("embedding", F.col("class").alias("query")), "embedding").select(F.col("vec_id").alias("query_id"), "query")

@@ -99,6 +99,21 @@ def test_nearest_finds_most_neighbours_and_skips_bad_vectors(spark):
     assert hits >= 0.9 * 5 * len(got)
 
 
+def test_nearest_gives_all_wanted_rows_far_from_other_vectors(spark):
+    """A small table gives all other vectors, and a query opposite to one tight cluster its best five."""
+    r = random.Random(8)
+    few = [[r.gauss(0, 1) for _ in range(16)] for _ in range(4)]
+    cluster = [[-1.0] * 16] + [[1 + r.gauss(0, 0.01) for _ in range(16)] for _ in range(300)]
+    cos = lambda a, b: sum(x * y for x, y in zip(a, b)) / (sum(x * x for x in a) * sum(x * x for x in b)) ** 0.5
+    for vectors, queries in ((few, range(4)), (cluster, [0])):
+        df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+        rows = nearest.nearest(df, F.col("vec_id").isin(list(queries))).orderBy("query_id", "rank").collect()
+        for q in queries:
+            true = sorted((i for i in range(len(vectors)) if i != q), key=lambda i: -cos(vectors[q], vectors[i]))[:5]
+            assert [x.rank for x in rows if x.query_id == q] == list(range(1, len(true) + 1))
+            assert [x.vec_id for x in rows if x.query_id == q] == true
+
+
 def test_chat_mask_covers_the_assistants_texts(spark):
     turns = spark.createDataFrame([(1, 1, "assistant", "héllo 😀."), (1, 0, "user", None), (1, 2, None, "x"), (2, None, "assistant", "")], "conv_id long, turn int, role string, text string")
     rows = {r.conv_id: r for r in chat.format_conversations(turns).collect()}

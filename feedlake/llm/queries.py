@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import bpe, language_model, near_duplicates, nearest, packing, quality, repeats, sharding
+from feedlake.llm import bpe, language_model, near_duplicates, nearest, packing, quality, repeats, sharding, simhash
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding."""
     return nearest.nearest(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group of those that differ in few bits."""
+    return simhash.simhash_groups(_documents(spark, data_dir))

@@ -10,7 +10,8 @@ letter is an insertion seen from the other word.
 
 The upper levels, where nodes have the most edges, are never searched. An edit in the
 first half of a word lies in the second half of the reversed word. So words are
-entered in both directions, at the node of their first half.
+entered in both directions, at the node of their first half. An edge also tells, by
+a few bits, how words go on below it, so most states that lead nowhere are never made.
 
 A step a letter would be many steps for very long words. Those of ``LONG`` letters or
 more are compared by hashes of what remains of them without each one of their letters.
@@ -54,15 +55,19 @@ def _node(side: Column | str, prefix: Column) -> Column:
     return F.xxhash64(side, prefix)
 
 
-def _bit(letter: Column) -> Column:
-    """A mask with one bit for a letter. Some letters share theirs, so it can only rule letters out."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), (F.ascii(letter) % 64).cast("int"))
+def _bit(rest: Column) -> Column:
+    """A mask with one of 64 bits for the rest of a word. Different ones may share it, so it can only rule words out."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(rest).bitwiseAND(F.lit(63)).cast("int"))
+
+
+def _rest(word: Column | str, position: Column) -> Column:
+    return F.substring(word, position + 1, F.char_length(word))
 
 
 def trie_edges(words: DataFrame) -> DataFrame:
     """The edges of the trie of ``word``, spelled in direction ``side``, from half of each word's depth on.
 
-    ``depth`` and ``node`` say where an edge starts, ``letter`` and ``child`` where it leads, and ``next`` which letters follow.
+    ``depth`` and ``node`` say where an edge starts, ``letter`` and ``child`` where it leads, and ``rests`` how words may go on from there.
     The edge of ``END`` names the ``found`` word."""
     size = F.char_length("word")
     depths = F.explode(F.sequence(F.floor((size - 1) / 2).cast("int"), size)).alias("depth")
@@ -71,41 +76,44 @@ def trie_edges(words: DataFrame) -> DataFrame:
     edges = at.select(
         depth, _node("side", F.substring("word", F.lit(1), depth)).alias("node"), letter.alias("letter"),
         _node("side", F.substring("word", F.lit(1), depth + 1)).alias("child"),
-        _bit(F.substring("word", depth + 2, F.lit(1))).alias("next"), F.when(letter == END, F.col("word")).alias("found"),
+        _bit(_rest("word", depth + 1)).alias("rest"), F.when(letter == END, F.col("word")).alias("found"),
     )
-    return edges.groupBy("depth", "node", "letter", "child").agg(F.bit_or("next").alias("next"), F.max("found").alias("found"))
+    return edges.groupBy("depth", "node", "letter", "child").agg(F.bit_or("rest").alias("rests"), F.max("found").alias("found"))
 
 
 def _steps(states: DataFrame, edges: DataFrame) -> DataFrame:
     """The states one level down. ``word`` ends with ``END``, and a state past it has ``found`` a neighbour."""
     word, position = F.col("word"), F.col("position")
-
-    def here(ahead: int = 0) -> Column:
-        return F.substring(word, position + 1 + ahead, F.lit(1))
-
-    def state(moved: int, edits: int, allowed: Column) -> Column:
-        open_way = F.col("next").bitwiseAND(_bit(here(moved))) != 0
-        found = F.lit(None).cast("string") if moved == 0 or edits == 0 else F.col("found")
-        return F.when(allowed & (open_way | found.isNotNull()), F.struct((position + moved).alias("position"), F.lit(edits).alias("edits"), found.alias("found")))
-
-    same, ended = F.col("letter") == here(), F.col("letter") == END
-    whole = F.col("edits") == 0
-    after = F.array(
-        state(1, 1, ~whole & same),
-        state(1, 0, whole & same & ~ended),
-        state(1, 1, whole & ~same & ~ended & (here() != END)),
-        state(0, 1, whole & ~same & ~ended),
+    states = states.select(
+        "side", "word", "node", "position", "edits", F.substring(word, position + 1, F.lit(1)).alias("here"),
+        _bit(_rest(word, position)).alias("from_here"), _bit(_rest(word, position + 1)).alias("from_next"),
     )
-    met = states.drop("found").join(edges, "node").where(F.when(F.col("edits") == 0, ~ended).otherwise(same))
-    moved = met.select("side", "word", F.col("child").alias("node"), F.explode(F.array_compact(after)).alias("s"))
-    return moved.select("side", "word", "node", "s.position", "s.edits", "s.found")
+    columns = ["side", "word", F.col("child").alias("node")]
+    goes_on = F.col("rests").bitwiseAND(F.col("from_next")) != 0
+
+    # With an edit behind it, a state follows its own letters.
+    bound = states.where("edits = 1").withColumnRenamed("here", "letter").join(edges, ["node", "letter"]).where(goes_on)
+    bound = bound.select(*columns, (position + 1).alias("position"), "edits", "found")
+
+    same = F.col("letter") == F.col("here")
+    inserted = ~same & (F.col("rests").bitwiseAND(F.col("from_here")) != 0)
+    replaced = ~same & (F.col("here") != END) & goes_on
+    free = states.where("edits = 0").join(edges.where(F.col("letter") != END).drop("found"), "node").where(same | inserted | replaced)
+    moves = F.array(*(
+        F.when(allowed, F.struct((position + moved).alias("position"), F.lit(edits).alias("edits")))
+        for allowed, moved, edits in ((same, 1, 0), (inserted, 0, 1), (replaced, 1, 1))
+    ))
+    free = free.select(*columns, F.explode(F.array_compact(moves)).alias("s"))
+    return bound.unionByName(free.select("side", "word", "node", "s.position", "s.edits", F.lit(None).cast("string").alias("found")))
 
 
 def short_neighbours(words: DataFrame) -> DataFrame:
     """Pairs ``word``, ``near`` of words with one edit between them, both ways round, from a walk down their trie."""
     sides = words.select("word", F.lit(0).alias("side")).union(words.select(F.reverse("word"), F.lit(1)))
     edges = staged(trie_edges(sides), "trie-edges")
-    half = F.floor(F.char_length("word") / 2).cast("int")
+    size = F.char_length("word")
+    half = F.floor(size / 2).cast("int")
+    half = F.when(F.col("side") == 0, half).otherwise(size - half)
     entered = sides.select(
         "side", F.concat("word", F.lit(END)).alias("word"), _node("side", F.substring("word", F.lit(1), half)).alias("node"),
         half.alias("position"), F.lit(0).alias("edits"), F.lit(None).cast("string").alias("found"),
@@ -129,7 +137,9 @@ def short_neighbours(words: DataFrame) -> DataFrame:
         return F.when(F.col("side") == 1, F.reverse(word)).otherwise(word)
 
     pairs = pairs.select(spelled("word").alias("word"), spelled("found").alias("near"))
-    return pairs.union(pairs.select("near", "word")).distinct()
+    # A replaced letter is found once from each word, an inserted one only from the shorter word, and twice if it repeats its neighbour.
+    longer = pairs.where(F.char_length("word") < F.char_length("near")).distinct()
+    return pairs.where(F.char_length("word") == F.char_length("near")).union(longer).union(longer.select("near", "word"))
 
 
 def long_neighbours(words: DataFrame) -> DataFrame:
@@ -175,7 +185,8 @@ def variant_groups(runs: DataFrame) -> DataFrame:
     """
     words = staged(count_words(runs), "words")
     size = F.char_length("word")
-    pairs = short_neighbours(words.where(size <= LONG)).union(long_neighbours(words.where(size >= LONG))).distinct()
+    far = F.greatest(F.char_length("word"), F.char_length("near")) > LONG
+    pairs = short_neighbours(words.where(size <= LONG)).union(long_neighbours(words.where(size >= LONG)).where(far))
     best = F.min(F.struct((-F.col("n")).alias("n"), "near")).alias("best")
     near = pairs.join(words.toDF("near", "n"), "near").groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best)
     known = words.join(near, "word", "left").withColumn("is_form", -F.col("best.n") >= SHARE * F.col("n"))

@@ -67,44 +67,45 @@ def _rest(word: Column | str, position: Column) -> Column:
 def trie_edges(words: DataFrame) -> DataFrame:
     """The edges of the trie of ``word``, spelled in direction ``side``, from half of each word's depth on.
 
-    ``depth`` and ``node`` say where an edge starts, ``letter`` and ``child`` where it leads, and ``rests`` how words may go on from there.
-    The edge of ``END`` names the ``found`` word."""
+    ``depth`` and ``node`` say where an edge starts, ``letter`` and ``child`` where it leads, and ``rests`` how words may go on from there."""
     size = F.char_length("word")
     depths = F.explode(F.sequence(F.floor((size - 1) / 2).cast("int"), size)).alias("depth")
     at = words.select("side", F.concat("word", F.lit(END)).alias("word"), depths)
-    depth, letter = F.col("depth"), F.substring("word", F.col("depth") + 1, F.lit(1))
+    depth = F.col("depth")
     edges = at.select(
-        depth, _node("side", F.substring("word", F.lit(1), depth)).alias("node"), letter.alias("letter"),
-        _node("side", F.substring("word", F.lit(1), depth + 1)).alias("child"),
-        _bit(_rest("word", depth + 1)).alias("rest"), F.when(letter == END, F.col("word")).alias("found"),
+        depth, _node("side", F.substring("word", F.lit(1), depth)).alias("node"), F.substring("word", depth + 1, F.lit(1)).alias("letter"),
+        _node("side", F.substring("word", F.lit(1), depth + 1)).alias("child"), _bit(_rest("word", depth + 1)).alias("rest"),
     )
-    return edges.groupBy("depth", "node", "letter", "child").agg(F.bit_or("rest").alias("rests"), F.max("found").alias("found"))
+    return edges.groupBy("depth", "node", "letter", "child").agg(F.bit_or("rest").alias("rests"))
 
 
 def _steps(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """The states one level down. ``word`` ends with ``END``, and a state past it has ``found`` a neighbour."""
+    """The states one level down. ``near`` is the word with its edit, null before the edit; both end with ``END``."""
     word, position = F.col("word"), F.col("position")
+    spelled = F.coalesce("near", "word")
     states = states.select(
-        "side", "word", "node", "position", "edits", F.substring(word, position + 1, F.lit(1)).alias("here"),
-        _bit(_rest(word, position)).alias("from_here"), _bit(_rest(word, position + 1)).alias("from_next"),
+        "side", "word", "near", "node", "position", F.substring(spelled, position + 1, F.lit(1)).alias("here"),
+        _bit(_rest(spelled, position)).alias("from_here"), _bit(_rest(spelled, position + 1)).alias("from_next"),
     )
-    columns = ["side", "word", F.col("child").alias("node")]
+    below = [F.col("child").alias("node"), (position + 1).alias("position")]
     goes_on = F.col("rests").bitwiseAND(F.col("from_next")) != 0
 
-    # With an edit behind it, a state follows its own letters.
-    bound = states.where("edits = 1").withColumnRenamed("here", "letter").join(edges, ["node", "letter"]).where(goes_on)
-    bound = bound.select(*columns, (position + 1).alias("position"), "edits", "found")
+    # With its edit behind it, a state follows its own letters.
+    bound = states.where("near is not null").withColumnRenamed("here", "letter").join(edges, ["node", "letter"]).where(goes_on)
 
     same = F.col("letter") == F.col("here")
     inserted = ~same & (F.col("rests").bitwiseAND(F.col("from_here")) != 0)
     replaced = ~same & (F.col("here") != END) & goes_on
-    free = states.where("edits = 0").join(edges.where(F.col("letter") != END).drop("found"), "node").where(same | inserted | replaced)
-    moves = F.array(*(
-        F.when(allowed, F.struct((position + moved).alias("position"), F.lit(edits).alias("edits")))
-        for allowed, moved, edits in ((same, 1, 0), (inserted, 0, 1), (replaced, 1, 1))
-    ))
-    free = free.select(*columns, F.explode(F.array_compact(moves)).alias("s"))
-    return bound.unionByName(free.select("side", "word", "node", "s.position", "s.edits", F.lit(None).cast("string").alias("found")))
+    free = states.where("near is null").join(edges.where(F.col("letter") != END), "node").where(same | inserted | replaced)
+    start = F.concat(F.substring(word, F.lit(1), position), "letter")
+    moves = F.array(
+        F.when(same, F.lit("")),
+        F.when(inserted, F.concat(start, _rest(word, position))),
+        F.when(replaced, F.concat(start, _rest(word, position + 1))),
+    )
+    free = free.select("side", "word", F.explode(F.array_compact(moves)).alias("near"), *below)
+    free = free.withColumn("near", F.when(F.col("near") != "", F.col("near")))
+    return bound.select("side", "word", "near", *below).unionByName(free)
 
 
 def short_neighbours(words: DataFrame) -> DataFrame:
@@ -114,32 +115,31 @@ def short_neighbours(words: DataFrame) -> DataFrame:
     size = F.char_length("word")
     half = F.floor(size / 2).cast("int")
     half = F.when(F.col("side") == 0, half).otherwise(size - half)
-    entered = sides.select(
-        "side", F.concat("word", F.lit(END)).alias("word"), _node("side", F.substring("word", F.lit(1), half)).alias("node"),
-        half.alias("position"), F.lit(0).alias("edits"), F.lit(None).cast("string").alias("found"),
-    )
-    entered = staged(entered, "trie-entries")
+    entered = staged(sides.select(
+        "side", F.concat("word", F.lit(END)).alias("word"), F.lit(None).cast("string").alias("near"),
+        _node("side", F.substring("word", F.lit(1), half)).alias("node"), half.alias("position"),
+    ), "trie-entries")
     least, most = edges.agg(F.min("depth"), F.max("depth")).first()
-    states, found = None, []
+    ended = F.col("position") == F.char_length("near")
+    level, found = entered.limit(0), level_pairs(entered.limit(0))
     for depth in range(least or 0, (most or -1) + 1):
-        new = entered.where(F.col("position") == depth)
-        level = new if states is None else states.where("found is null").unionByName(new)
+        level = level.unionByName(entered.where(F.col("position") == depth))
         states = staged(_steps(level, edges.where(F.col("depth") == depth)), "trie-states")
-        found.append(states.where("found is not null").select("side", "word", "found"))
-    if not found:
-        return words.select("word", F.col("word").alias("near")).limit(0)
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
+        found = found.union(level_pairs(states.where(ended)))
+        level = states.where(~F.coalesce(ended, F.lit(False)))
+    # A replaced letter is found once from each word, an inserted one only from the shorter word, and twice if it repeats its neighbour.
+    longer = found.where(F.char_length("word") < F.char_length("near")).distinct()
+    return found.where(F.char_length("word") == F.char_length("near")).union(longer).union(longer.select("near", "word"))
+
+
+def level_pairs(states: DataFrame) -> DataFrame:
+    """``word`` and ``near`` of the given states, without ``END`` and spelled forward."""
 
     def spelled(name: str) -> Column:
         word = F.substring(name, F.lit(1), F.char_length(name) - 1)
-        return F.when(F.col("side") == 1, F.reverse(word)).otherwise(word)
+        return F.when(F.col("side") == 1, F.reverse(word)).otherwise(word).alias(name)
 
-    pairs = pairs.select(spelled("word").alias("word"), spelled("found").alias("near"))
-    # A replaced letter is found once from each word, an inserted one only from the shorter word, and twice if it repeats its neighbour.
-    longer = pairs.where(F.char_length("word") < F.char_length("near")).distinct()
-    return pairs.where(F.char_length("word") == F.char_length("near")).union(longer).union(longer.select("near", "word"))
+    return states.select(spelled("word"), spelled("near"))
 
 
 def long_neighbours(words: DataFrame) -> DataFrame:
@@ -187,12 +187,12 @@ def variant_groups(runs: DataFrame) -> DataFrame:
     size = F.char_length("word")
     far = F.greatest(F.char_length("word"), F.char_length("near")) > LONG
     pairs = short_neighbours(words.where(size <= LONG)).union(long_neighbours(words.where(size >= LONG)).where(far))
-    best = F.min(F.struct((-F.col("n")).alias("n"), "near")).alias("best")
-    near = pairs.join(words.toDF("near", "n"), "near").groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best)
-    known = words.join(near, "word", "left").withColumn("is_form", -F.col("best.n") >= SHARE * F.col("n"))
-    known = staged(known.select(
-        "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
-        F.when(F.col("is_form"), F.col("best.near")).alias("form"), F.when(F.col("is_form"), -F.col("best.n")).alias("form_n"),
+    pairs = staged(pairs.join(words.toDF("near", "near_n"), "near"), "neighbours")
+    counts = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"))
+    forms = pairs.join(words, "word").where(F.col("near_n") >= SHARE * F.col("n"))
+    forms = forms.groupBy("word").agg(F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best"))
+    known = staged(words.join(counts, "word", "left").join(forms, "word", "left").select(
+        "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.col("best.near").alias("form"), (-F.col("best.n")).alias("form_n"),
     ), "forms")
     roots = _roots(known.where("form is not null"))
     return known.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

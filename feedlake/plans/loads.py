@@ -114,19 +114,20 @@ def apply_batches(
     columns = silver.ITEM_COLUMNS if spec is HN_SPEC else silver.ARTICLE_COLUMNS
     schema = HN_CONTENT if spec is HN_SPEC else DEVTO_ARTICLE
     rows = updates.select(*columns, "batch_id", F.col("batch_at").alias("processed_at"))
-    current = _current_or(spark, silver_path, schema, state)
+    rows = rows.checkpoint()
+    current = state if store.is_new(spark, silver_path) else store.read_touched(spark, silver_path, schema, rows, spec.key)
     # Any batch replaces a row of the first state; among loaded batches the newest counts.
     held = current.join(loaded.select("batch_id"), "batch_id", "left_semi")
     rows = silver.not_older(held, rows, spec.key, "processed_at").checkpoint()
-    store.write_build(silver.upsert(current, rows, spec.key), silver_path)
+    store.merge(rows, silver_path, spec.key, state)
 
     if spec is HN_SPEC:
         users_path = f"{warehouse}/silver/hn_user_profile"
-        users = _current_or(spark, users_path, HN_USER_PROFILE, spark.createDataFrame([], HN_USER_PROFILE))
-        profiles = silver.not_older(users, user_updates(landing, batches), "username", "processed_at")
-        store.write_build(silver.upsert(users, profiles, "username"), users_path)
+        users = user_updates(landing, batches).checkpoint()
+        held = store.read_touched(spark, users_path, HN_USER_PROFILE, users, "username")
+        store.merge(silver.not_older(held, users, "username", "processed_at").checkpoint(), users_path, "username")
 
-    update_gold(fact_updates(candidates, spec, batches).checkpoint(), spec, warehouse, updates, rows.select(spec.key))
+    update_gold(fact_updates(candidates, spec, batches).checkpoint(), spec, warehouse, updates, rows)
 
     report = batch_report(landing, spec, batches, candidates).select(
         "*",
@@ -142,25 +143,24 @@ def apply_batches(
 
 def update_gold(facts: DataFrame, spec: SourceSpec, warehouse: str, updates: DataFrame, fresh: DataFrame) -> None:
     """Merge the loaded batches' facts into Gold: dimensions insert-if-absent,
-    facts last-writer-wins for the ``fresh`` items, which no newer batch has written, one snapshot per story
-    and capture hour, and (Dev.to) the story-tag bridge."""
+    facts for the ``fresh`` Silver rows, which no newer batch has written, one snapshot per story
+    and capture hour, and (Dev.to) the story-tag bridge. A fresh row that doesn't
+    qualify takes its item's fact away."""
     spark = facts.sparkSession
     g = f"{warehouse}/gold"
 
-    def merge_insert(name: str, new: DataFrame, key: list[str]) -> None:
+    def insert_missing(name: str, new: DataFrame, key: str) -> None:
         path = f"{g}/{name}"
-        current = _current_or(spark, path, new.schema, new.limit(0))
-        store.write_build(gold.insert_missing(current, new, key), path)
-
-    merge_insert("dim_author", gold.dim_author(facts), ["username", "source"])
-    merge_insert("dim_domain", gold.dim_domain(facts), ["domain"])
-
-    latest = silver.latest_per_key(facts.drop("batch_id"), "source_item_id", ["batch_at", "line_no"])
-    latest = latest.join(fresh, "source_item_id", "left_semi")
-    new_facts = gold.fact_story(latest)
-    fact_path = f"{g}/fact_story"
-    current = _current_or(spark, fact_path, new_facts.schema, new_facts.limit(0))
-    store.write_build(silver.upsert(current, new_facts, "story_key"), fact_path)
+        new = new.checkpoint()
+        known = store.read_touched(spark, path, new.schema, new, key)
+        store.merge(new.join(known.select(key), key, "left_anti"), path, key)
+
+    insert_missing("dim_author", gold.dim_author(facts), "author_key")
+    insert_missing("dim_domain", gold.dim_domain(facts), "domain_key")
+    store.merge(
+        gold.fact_story(spec.fact_rows(fresh)), f"{g}/fact_story", "story_key",
+        gone=fresh.select(gold.story_key(F.lit(spec.name), F.col(spec.key)).alias("story_key")),
+    )
 
     per_hour = (
         facts.select(
@@ -183,8 +183,11 @@ def update_gold(facts: DataFrame, spec: SourceSpec, warehouse: str, updates: Dat
 
     if spec is DEVTO_SPEC:
         valid = updates.where("is_valid")
-        merge_insert("dim_tag", gold.dim_tag(valid), ["tag_name"])
-        merge_insert("bridge_story_tag", gold.bridge_story_tag(valid), ["story_key", "tag_key"])
+        insert_missing("dim_tag", gold.dim_tag(valid), "tag_key")
+        tags = gold.bridge_story_tag(valid).checkpoint()
+        known = store.read_touched(spark, f"{g}/bridge_story_tag", tags.schema, tags, "story_key")
+        known = known.join(tags.select("story_key"), "story_key", "left_semi")
+        store.merge(known.union(tags).distinct(), f"{g}/bridge_story_tag", "story_key")
 
 
 def _load(spark: SparkSession, data_dir: str, spec: SourceSpec, landing_name: str, state_name: str,

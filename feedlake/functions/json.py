@@ -13,10 +13,21 @@ from pyspark.sql import functions as F
 
 
 def parse(payload: Column) -> Column:
-    """Parse JSON text to VARIANT; null when the text is not valid JSON."""
+    """Parse JSON text to VARIANT; null when it doesn't start with a valid value.
+
+    Spark's parser ignores what follows the first value, so this is for text whose ``shape`` is known."""
     return F.try_parse_json(payload)
 
 
+def parse_whole(payload: Column) -> Column:
+    """Parse JSON text to VARIANT; null when the text, taken as a whole, is not valid JSON.
+
+    As a member of an array with another one behind it, the text must end where its value does."""
+    framed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("\n,0]")))
+    alone = F.try_variant_get(framed, "$[2]", "variant").isNull() & (F.try_variant_get(framed, "$[1]", "int") == 0)
+    return F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
+
+
 def shape(payload: Column) -> Column:
     """JSON type of a whole body: 'missing', 'invalid', 'null', 'object',
     'array', 'string', 'number' or 'boolean'.
@@ -27,7 +38,7 @@ def shape(payload: Column) -> Column:
     first = F.regexp_extract(payload, r"^[ \t\n\r]*(.)", 1)
     return (
         F.when(payload.isNull(), F.lit("missing"))
-        .when(parse(payload).isNull(), F.lit("invalid"))
+        .when(parse_whole(payload).isNull(), F.lit("invalid"))
         .when(first == "{", F.lit("object"))
         .when(first == "[", F.lit("array"))
         .when(first == '"', F.lit("string"))

@@ -13,13 +13,11 @@ EPOCH_MAX = 253402300799
 MICROS_PER_HOUR = 3_600_000_000
 
 # ISO-8601 forms Python's datetime.fromisoformat accepts, as the API sends
-# them: an extended or basic date, optionally a time (hours, minutes, seconds,
-# fraction) after 'T' or a space, and after a time optionally 'Z' or a numeric offset.
-_ISO = (
-    r"^(\d{4})-?(\d{2})-?(\d{2})"
-    r"(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
-    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
-)
+# them: a calendar or week date, then optionally 'T' or a space and a time, then
+# after a time optionally 'Z' or a numeric offset. Date and time are each written with all their separators or with none.
+_DAY = r"\d{4}-\d{2}-\d{2}|\d{8}|\d{4}-W\d{2}(?:-[1-7])?|\d{4}W\d{2}[1-7]?"
+_CLOCK = r"\d{2}(?::\d{2}(?::\d{2}(?:[.,]\d+)?)?)?|\d{4}(?:\d{2}(?:[.,]\d+)?)?"
+_ISO = rf"^({_DAY})(?:[T ]({_CLOCK})(Z|[+-]\d{{2}}(?::?\d{{2}})?)?)?$"
 
 
 def epoch_to_ts(seconds: Column) -> Column:
@@ -32,27 +30,22 @@ def iso_to_ts(text: Column) -> Column:
     date at midnight. Null when the text is not such a value or names a day
     that does not exist."""
     shaped = text.rlike(_ISO)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _ISO, i)
-
-    def or_zero(c: Column) -> Column:
-        return F.when(c == "", F.lit("00")).otherwise(c)
-
-    fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    offset = part(8)
-    offset = (
-        F.when(offset.isin("", "Z"), F.lit("+00:00"))
-        .when(F.length(offset) == 3, F.concat(offset, F.lit(":00")))
-        .when(F.length(offset) == 5, F.concat(F.substring(offset, 1, 3), F.lit(":"), F.substring(offset, 4, 2)))
-        .otherwise(offset)
-    )
-    normal = F.concat(
-        part(1), F.lit("-"), part(2), F.lit("-"), part(3), F.lit(" "),
-        or_zero(part(4)), F.lit(":"), or_zero(part(5)), F.lit(":"), or_zero(part(6)),
-        F.lit("."), fraction, offset,
-    )
-    return F.when(shaped, F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
+    day, clock, offset = (F.regexp_extract(text, _ISO, i) for i in (1, 2, 3))
+    day, clock = F.replace(day, F.lit("-"), F.lit("")), F.replace(clock, F.lit(":"), F.lit(""))
+    day = F.when(day.contains("W"), F.date_format(_week_day(day), "yyyyMMdd")).otherwise(day)
+    whole = F.rpad(F.regexp_extract(clock, r"^\d+", 0), 6, "0")
+    fraction = F.rpad(F.substring(F.regexp_extract(clock, r"[.,](\d+)$", 1), 1, 6), 6, "0")
+    offset = F.when(offset.isin("", "Z"), F.lit("+0000")).otherwise(F.rpad(F.replace(offset, F.lit(":"), F.lit("")), 5, "0"))
+    return F.when(shaped, F.try_to_timestamp(F.concat(day, whole, F.lit("."), fraction, offset), F.lit("yyyyMMddHHmmss.SSSSSSxx")))
+
+
+def _week_day(text: Column) -> Column:
+    """The date of an ISO week date such as 2024W011; the Monday without a day, null for a week the year doesn't have."""
+    year, week = F.substring(text, 1, 4).cast("int"), F.substring(text, 6, 2).cast("int")
+    first = F.to_date(F.date_trunc("week", F.make_date(year, F.lit(1), F.lit(4))))
+    monday = F.date_add(first, (week - 1) * 7)
+    day = F.coalesce(F.try_to_number(F.substring(text, 8, 1), F.lit("9")).cast("int"), F.lit(1))
+    return F.when(F.weekofyear(monday) == week, F.date_add(monday, day - 1))
 
 
 def hours_between_2dp(later: Column, earlier: Column) -> Column:

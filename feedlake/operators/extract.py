@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.json import field_type, integer_elements, is_present, parse, shape, string_field
+from feedlake.functions.json import field_type, integer_elements, is_present, parse, parse_whole, shape, string_field
 from feedlake.session import shared_dir
 from feedlake.sources.landing import batch_file, batch_file_rows, bronze_key
 
@@ -44,7 +44,7 @@ def feed_item_ids(landing: DataFrame, max_per_feed: int | None = None) -> DataFr
     """(batch_id, position, item_id): the integer entries of the top and best
     feeds, cut to ``max_per_feed`` first, deduplicated in first-seen order."""
     feeds = _first_per_endpoint(batch_file_rows(landing, F.col("endpoint").isin(HN_FEEDS)))
-    entries = F.try_variant_get(parse(F.col("payload")), "$", "array<variant>")
+    entries = F.try_variant_get(parse_whole(F.col("payload")), "$", "array<variant>")
     if max_per_feed is not None:
         entries = F.slice(entries, 1, max_per_feed)
     exploded = feeds.select(
@@ -129,7 +129,7 @@ def referenced_users(landing: DataFrame) -> DataFrame:
     ``by`` values of item bodies, ranked in code-point order per batch."""
     names = (
         landing.where(F.col("endpoint").startswith("item/"))
-        .select("batch_id", string_field(parse(F.col("payload")), "$.by").alias("username"))
+        .select("batch_id", string_field(parse_whole(F.col("payload")), "$.by").alias("username"))
         .where(F.col("username").isNotNull() & (F.col("username") != ""))
         .distinct()
     )
@@ -160,7 +160,7 @@ def listed_article_ids(landing: DataFrame) -> DataFrame:
     in the list responses, in first-seen order."""
     rank = list_rank(F.col("endpoint"))
     lists = batch_file_rows(landing, rank.isNotNull()).select("batch_id", "line_no", "payload", rank.alias("list_rank"))
-    entries = F.try_variant_get(parse(F.col("payload")), "$", "array<variant>")
+    entries = F.try_variant_get(parse_whole(F.col("payload")), "$", "array<variant>")
     exploded = lists.select("batch_id", "list_rank", "line_no", F.posexplode(entries).alias("pos", "e"))
     ids = exploded.where(field_type(F.col("e"), "$.id").isin("BIGINT", "BOOLEAN")).select(
         "batch_id", "list_rank", "line_no", "pos", F.try_variant_get("e", "$.id", "bigint").alias("article_id")

@@ -94,10 +94,11 @@ def user_updates(landing: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def fact_updates(candidates: DataFrame, spec: SourceSpec, batches: DataFrame) -> DataFrame:
-    """Fact rows of every applied batch, with the batch time; one per story
-    and hour of capture for snapshots, one per story (latest) for facts."""
+    """Fact rows of every applied batch, with the batch time. Of an item that a batch holds twice the higher line counts."""
     applied = batches.where("passed").select("batch_id")
     rows = candidates.join(applied, "batch_id", "left_semi").where(F.col(spec.key).isNotNull())
+    last = rows.groupBy("batch_id", spec.key).agg(F.max("line_no").alias("line_no"))
+    rows = rows.join(last, ["batch_id", spec.key, "line_no"], "left_semi")
     rows = rows.withColumn("processed_at", F.col("batch_at"))
     return spec.fact_rows(rows, ("batch_id", "batch_at", "line_no"))
 

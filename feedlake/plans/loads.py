@@ -22,7 +22,8 @@ from feedlake.operators.loads import (
 from feedlake.plans.gold import SNAPSHOT
 from feedlake.session import prepare, run_dir, shared_dir, staged
 from feedlake.sources import store
-from feedlake.sources.batch_files import landed_rows, readable_parts, whole_batches
+from feedlake.sources.batch_files import first_arrivals, landed_rows, parsed_files, whole_batches
+from feedlake.sources.landing import batch_times
 from feedlake.sources.tables import DEVTO_ARTICLE, HN_CONTENT, HN_USER_PROFILE, LANDING, read_table
 
 RUN_LOG = T.StructType([
@@ -74,9 +75,13 @@ def unfinished(landing: DataFrame, path: str, loaded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.date_trunc("hour", F.min("landed_at")).alias("hour")
     )
     due = staged(found.join(loaded.select("batch_id", "envelopes"), "batch_id", "left").where("envelopes is null or envelopes != n"), "due-batches")
+    return kept.join(with_same_hour(due, loaded), "batch_id", "left_semi")
+
+
+def with_same_hour(due: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The ``batch_id`` of all ``due`` batches and of loaded ones of the same hours."""
     neighbours = loaded.withColumn("hour", F.date_trunc("hour", "batch_at")).join(due.select("hour"), "hour", "left_semi")
-    ids = staged(due.select("batch_id").union(neighbours.select("batch_id")).distinct(), "batches-to-load")
-    return kept.join(ids, "batch_id", "left_semi")
+    return staged(due.select("batch_id").union(neighbours.select("batch_id")).distinct(), "batches-to-load")
 
 
 def apply_batches(
@@ -88,13 +93,23 @@ def apply_batches(
     spark = landing.sparkSession
     shared_dir(spark)
     slug = _slug(spec)
-    log_path = f"{warehouse}/pipeline_run"
-    silver_path = f"{warehouse}/silver/{slug}"
-    log = _current_or(spark, log_path, RUN_LOG, spark.createDataFrame([], RUN_LOG))
+    log = _current_or(spark, f"{warehouse}/pipeline_run", RUN_LOG, spark.createDataFrame([], RUN_LOG))
     loaded = staged(log.where((F.col("source") == spec.name) & (F.col("status") == "success")), "loaded-batches")
     landing = unfinished(landing, f"{warehouse}/landed/{slug}", loaded)
-    if landing.isEmpty() and not store.is_new(spark, silver_path):
+    if landing.isEmpty() and not store.is_new(spark, f"{warehouse}/silver/{slug}"):
         return log.limit(0)
+    return load_batches(landing, state, spec, warehouse, loaded, min_details, as_of)
+
+
+def load_batches(
+    landing: DataFrame, state: DataFrame, spec: SourceSpec, warehouse: str, loaded: DataFrame, min_details: int = 500, as_of=None
+) -> DataFrame:
+    """Apply the batches of ``landing``, which holds all their rows, and return their run-log rows.
+    ``loaded`` are the run-log rows of batches loaded before."""
+    spark = landing.sparkSession
+    slug = _slug(spec)
+    log_path = f"{warehouse}/pipeline_run"
+    silver_path = f"{warehouse}/silver/{slug}"
     # Parse and normalise every payload once; the checkpoint in the shared
     # folder serves the checks, Silver, Gold and the run log.
     candidates = silver_candidates(landing, spec).drop("payload").checkpoint()
@@ -141,6 +156,21 @@ def apply_batches(
     return report
 
 
+def insert_missing(new: DataFrame, path: str, key: str) -> None:
+    """Add the rows of ``new`` whose ``key`` the table at ``path`` doesn't have."""
+    new = new.checkpoint()
+    known = store.read_touched(new.sparkSession, path, new.schema, new, key)
+    store.merge(new.join(known.select(key), key, "left_anti"), path, key)
+
+
+def merge_facts(seen: DataFrame, facts: DataFrame, folder: str, gone: DataFrame | None = None) -> None:
+    """Put ``facts`` into the fact table under ``folder`` and the authors and domains of all ``seen`` ones into their
+    dimensions. Facts whose ``story_key`` is in ``gone`` and that aren't put in anew are taken out."""
+    insert_missing(gold.dim_author(seen), f"{folder}/dim_author", "author_key")
+    insert_missing(gold.dim_domain(seen), f"{folder}/dim_domain", "domain_key")
+    store.merge(gold.fact_story(facts), f"{folder}/fact_story", "story_key", gone=gone)
+
+
 def update_gold(facts: DataFrame, spec: SourceSpec, warehouse: str, updates: DataFrame, fresh: DataFrame) -> None:
     """Merge the loaded batches' facts into Gold: dimensions insert-if-absent,
     facts for the ``fresh`` Silver rows, which no newer batch has written, one snapshot per story
@@ -149,18 +179,8 @@ def update_gold(facts: DataFrame, spec: SourceSpec, warehouse: str, updates: Dat
     spark = facts.sparkSession
     g = f"{warehouse}/gold"
 
-    def insert_missing(name: str, new: DataFrame, key: str) -> None:
-        path = f"{g}/{name}"
-        new = new.checkpoint()
-        known = store.read_touched(spark, path, new.schema, new, key)
-        store.merge(new.join(known.select(key), key, "left_anti"), path, key)
-
-    insert_missing("dim_author", gold.dim_author(facts), "author_key")
-    insert_missing("dim_domain", gold.dim_domain(facts), "domain_key")
-    store.merge(
-        gold.fact_story(spec.fact_rows(fresh)), f"{g}/fact_story", "story_key",
-        gone=fresh.select(gold.story_key(F.lit(spec.name), F.col(spec.key)).alias("story_key")),
-    )
+    gone = fresh.select(gold.story_key(F.lit(spec.name), F.col(spec.key)).alias("story_key"))
+    merge_facts(facts, spec.fact_rows(fresh), g, gone)
 
     per_hour = (
         facts.select(
@@ -183,7 +203,7 @@ def update_gold(facts: DataFrame, spec: SourceSpec, warehouse: str, updates: Dat
 
     if spec is DEVTO_SPEC:
         valid = updates.where("is_valid")
-        insert_missing("dim_tag", gold.dim_tag(valid), "tag_key")
+        insert_missing(gold.dim_tag(valid), f"{g}/dim_tag", "tag_key")
         tags = gold.bridge_story_tag(valid).checkpoint()
         known = store.read_touched(spark, f"{g}/bridge_story_tag", tags.schema, tags, "story_key")
         known = known.join(tags.select("story_key"), "story_key", "left_semi")
@@ -215,33 +235,96 @@ def devto_daily_load(
     return _load(spark, data_dir, DEVTO_SPEC, "devto_landing", "devto_article", warehouse, min_details, as_of)
 
 
+def _tables(folder: str) -> list[str]:
+    """The tables with replaceable builds of a warehouse."""
+    gold_names = ["dim_author", "dim_domain", "dim_tag", "bridge_story_tag", "fact_story", "fact_story_snapshot"]
+    return ["pipeline_run", *(f"silver/{n}" for n in ("hn", "devto", "hn_user_profile")), *(f"gold/{n}" for n in gold_names)]
+
+
+def superseded_build_cleanup(spark: SparkSession, data_dir: str, min_details: int = 500) -> DataFrame:
+    """Load both sites into a new warehouse, then remove the builds that this run wrote and replaced.
+
+    Returns, per table, the folders removed and the rows and folders that are left."""
+    folder = run_dir(spark, "cleanup")
+    hn_hourly_load(spark, data_dir, folder)
+    devto_daily_load(spark, data_dir, folder, min_details=min_details)
+    rows = []
+    for name in _tables(folder):
+        removed = store.remove_superseded(spark, f"{folder}/{name}")
+        left = spark.read.schema("build long").parquet(f"{folder}/{name}")
+        rows.append((name, removed, left.select("build").distinct().count(), left.count()))
+    return spark.createDataFrame(rows, "table_name string, folders_removed int, builds_left long, rows_left long")
+
+
+def silver_bucket_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the newest batch of each site into its Silver table, which is cut into buckets by item id.
+
+    Returns, per bucket, its rows, those that the batch brought, and whether the bucket was written anew."""
+    prepare(spark)
+    folder = folder or run_dir(spark, "bucket-merge")
+    reports = []
+    for spec, landing_name, state_name in ((HN_SPEC, "hn_landing", "hn_content"), (DEVTO_SPEC, "devto_landing", "devto_article")):
+        state, landing = read_table(spark, data_dir, state_name), read_table(spark, data_dir, landing_name)
+        path = f"{folder}/{state_name}"
+        if store.is_new(spark, path):
+            store.merge(state, path, spec.key)
+        newest = landing.join(batch_times(landing).orderBy(F.desc("batch_at"), F.desc("batch_id")).limit(1).select("batch_id"), "batch_id", "left_semi")
+        candidates = silver_candidates(newest, spec).where(F.col(spec.key).isNotNull())
+        rows = silver.latest_per_key(candidates, spec.key, ["batch_at", "line_no"]).withColumn("processed_at", F.col("batch_at"))
+        written = store.merge(rows.select(state.columns).checkpoint(), path, spec.key)
+        table = store.read_current(spark, path, store.with_bucket(state.schema))
+        brought = F.col("batch_id").isin([r[0] for r in newest.select("batch_id").distinct().collect()])
+        reports.append(table.groupBy(F.lit(spec.name).alias("source_name"), store.BUCKET).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(brought).alias("rows_merged"), F.first(F.col(store.BUCKET).isin(written)).alias("written_anew")
+        ))
+    return reports[0].unionByName(reports[1])
+
+
 def batch_file_load(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, min_details: int = 500
 ) -> DataFrame:
     """Load the JSON batch files of both sites and return their Silver state.
 
-    A batch is loaded once all its parts can be read; until then the run log
+    Readable parts are kept, so a batch may arrive over any number of runs. It
+    is loaded once all its parts are there; until then the run log
     lists it as incomplete. Files that can't be read are listed aside."""
     prepare(spark)
     folder = warehouse or run_dir(spark, "file-load")
-    files = read_table(spark, data_dir, "landing_file")
-    parts = staged(readable_parts(files), "readable-parts")
-    whole = staged(whole_batches(parts), "whole-batches")
-    landed = staged(landed_rows(parts.join(whole, ["source_name", "batch_id"], "left_semi")), "landed-files")
-
-    readable = parts.select("source_name", "batch_id", "part_no")
-    missing = files.select("file_id", "source_name", "batch_id", "part_no", "arrived_at").join(readable, ["source_name", "batch_id", "part_no"], "left_anti")
-    store.write_build(missing, f"{folder}/unreadable_files")
-    waiting = files.groupBy(F.col("source_name").alias("source"), "batch_id").agg(F.min("extracted_at").alias("batch_at"))
-    waiting = waiting.join(whole.withColumnRenamed("source_name", "source"), ["source", "batch_id"], "left_anti")
+    files = staged(parsed_files(read_table(spark, data_dir, "landing_file")), "parsed-files")
+    store.merge(files.where("envelopes is null").drop("envelopes"), f"{folder}/unreadable_files", "file_id")
+
+    parts_path, log_path = f"{folder}/file_parts", f"{folder}/pipeline_run"
+    kept = store.read_touched(spark, parts_path, files.schema, files, "batch_id").join(files.select("batch_id"), "batch_id", "left_semi")
+    parts = staged(first_arrivals(kept.unionByName(files.where("envelopes is not null"))), "readable-parts")
+    log = staged(_current_or(spark, log_path, RUN_LOG, spark.createDataFrame([], RUN_LOG)), "run-log")
+    whole = whole_batches(parts).withColumn("is_whole", F.lit(True))
+    new = parts.join(kept.select("file_id"), "file_id", "left_anti").select("source_name", "batch_id").distinct().withColumn("is_new", F.lit(True))
+    state = log.select(F.col("source").alias("source_name"), "batch_id", "status")
+    batches = files.groupBy("source_name", "batch_id").agg(F.min("extracted_at").alias("batch_at"))
+    for known in (whole, new, state):
+        batches = batches.join(known, ["source_name", "batch_id"], "left")
+    # A finished batch is left alone unless an earlier copy of one of its parts has turned up.
+    done = F.coalesce(F.col("status").isin("success", "failed"), F.lit(False))
+    batches = staged(batches.where(~done | (F.col("is_whole") & F.col("is_new"))), "open-batches")
+
+    # Until they are loaded, whole batches count as incomplete too, so that a run that breaks off is made up for.
+    waiting = batches.select(F.col("source_name").alias("source"), "batch_id", "batch_at", F.lit("incomplete").alias("status"))
     unset = {f.name: F.lit(None).cast(f.dataType) for f in RUN_LOG.fields if f.name not in waiting.columns}
-    log_runs(waiting.withColumns(unset | {"status": F.lit("incomplete")}), f"{folder}/pipeline_run")
+    log_runs(waiting.withColumns(unset), log_path)
+    store.merge(parts, parts_path, "batch_id")
 
     states = []
     for spec, name, schema, details in ((HN_SPEC, "hn_content", HN_CONTENT, 0), (DEVTO_SPEC, "devto_article", DEVTO_ARTICLE, min_details)):
-        rows = landed.where(F.col("source_name") == spec.name).select(LANDING.fieldNames())
-        apply_batches(rows, read_table(spark, data_dir, name), spec, folder, details)
-        states.append(store.read_current(spark, f"{folder}/silver/{_slug(spec)}", schema).withColumn("source_name", F.lit(spec.name)))
+        own = F.col("source_name") == spec.name
+        due = batches.where(own & F.col("is_whole")).select("batch_id", F.date_trunc("hour", "batch_at").alias("hour"))
+        loaded = log.where((F.col("source") == spec.name) & (F.col("status") == "success")).join(due, "batch_id", "left_anti")
+        silver_path = f"{folder}/silver/{_slug(spec)}"
+        if store.is_new(spark, silver_path) or not due.isEmpty():
+            ids = with_same_hour(due, loaded)
+            ready = store.read_touched(spark, parts_path, parts.schema, ids, "batch_id").where(own).join(ids, "batch_id", "left_semi")
+            rows = staged(landed_rows(ready), "landed-files").select(LANDING.fieldNames())
+            load_batches(rows, read_table(spark, data_dir, name), spec, folder, loaded, details)
+        states.append(store.read_current(spark, silver_path, schema).withColumn("source_name", F.lit(spec.name)))
     items, articles = states
     items = items.withColumn("reactions_count", F.lit(0))
     articles = articles.withColumnRenamed("published_at", "posted_at").withColumn("score", F.lit(0))

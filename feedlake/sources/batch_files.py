@@ -9,23 +9,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.json import parse, string_field, text_of
+from feedlake.functions.json import parse_whole, string_field, text_of
 
 
 def envelopes_of(body: Column, layout: Column) -> Column:
     """A file's envelopes as an array of VARIANT; null when any of it can't be parsed."""
-    lines = F.transform(F.filter(F.split(body, r"\r?\n"), lambda x: F.trim(x) != ""), parse)
+    lines = F.transform(F.filter(F.split(body, r"\r?\n"), lambda x: F.trim(x) != ""), parse_whole)
     whole = F.when(~F.exists(lines, lambda x: x.isNull()), lines)
-    return F.when(layout == "lines", whole).otherwise(F.try_variant_get(parse(body), "$", "array<variant>"))
+    return F.when(layout == "lines", whole).otherwise(F.try_variant_get(parse_whole(body), "$", "array<variant>"))
 
 
-def readable_parts(files: DataFrame) -> DataFrame:
-    """The earliest readable file of each part, with its ``envelopes``."""
-    parsed = files.withColumn("envelopes", envelopes_of(F.col("body"), F.col("format"))).drop("body").where("envelopes is not null")
+def parsed_files(files: DataFrame) -> DataFrame:
+    """``files`` with their ``envelopes`` instead of their body, null for a file that can't be read."""
+    return files.withColumn("envelopes", envelopes_of(F.col("body"), F.col("format"))).drop("body")
+
+
+def first_arrivals(parsed: DataFrame) -> DataFrame:
+    """The earliest file of each part."""
     first = parsed.groupBy("source_name", "batch_id", "part_no").agg(F.min(F.struct("arrived_at", "file_id")).alias("r"))
     return parsed.join(first.select("r.file_id"), "file_id", "left_semi").dropDuplicates(["file_id"])
 
 
+def readable_parts(files: DataFrame) -> DataFrame:
+    """The earliest readable file of each part, with its ``envelopes``."""
+    return first_arrivals(parsed_files(files).where("envelopes is not null"))
+
+
 def whole_batches(parts: DataFrame) -> DataFrame:
     """``source_name`` and ``batch_id`` of the batches of which every part is there."""
     known = parts.where("part_no between 1 and part_count").groupBy("source_name", "batch_id")

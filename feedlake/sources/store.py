@@ -117,6 +117,11 @@ def _bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def with_bucket(schema: T.StructType) -> T.StructType:
+    """``schema`` and the column that tells a row's bucket."""
+    return schema if BUCKET in schema.fieldNames() else T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+
+
 def _touched(keys: DataFrame, key: str, buckets: int) -> list[int]:
     return [r[0] for r in keys.select(_bucket(key, buckets)).distinct().collect()]
 
@@ -124,8 +129,7 @@ def _touched(keys: DataFrame, key: str, buckets: int) -> list[int]:
 def read_touched(spark: SparkSession, path: str, schema: T.StructType, keys: DataFrame, key: str) -> DataFrame:
     """The rows of the buckets of a merged table that hold any of ``keys``."""
     _, buckets = _latest(spark, path)
-    with_bucket = schema if BUCKET in schema.fieldNames() else T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
-    rows = read_current(spark, path, with_bucket)
+    rows = read_current(spark, path, with_bucket(schema))
     return rows.where(F.col(BUCKET).isin(_touched(keys, key, buckets) if buckets else [])).select(*schema.fieldNames())
 
 

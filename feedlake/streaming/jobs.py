@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.operators import bronze
+from feedlake.operators import bronze, gold
 from feedlake.operators.loads import DEVTO_SPEC, HN_SPEC
-from feedlake.plans.loads import RUN_LOG, apply_batches
+from feedlake.plans.gold import SNAPSHOT
+from feedlake.plans.loads import RUN_LOG, apply_batches, merge_facts
 from feedlake.session import prepare, run_dir
 from feedlake.sources import store
-from feedlake.sources.tables import LANDING, read_table
+from feedlake.sources.tables import HN_CONTENT, LANDING, read_table
 
 
 def landing_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -81,3 +82,50 @@ def landing_stream_ingest(
         _run(landing_stream(spark, data_dir, landing_name), handle, f"{folder}/_checkpoints/{landing_name}")
     log = store.read_current(spark, f"{folder}/pipeline_run", RUN_LOG)
     return log.select("source", "batch_id", "envelopes", "bronze_rows", "silver_rows", "valid_rows", "status")
+
+
+def hn_stream_gold(
+    spark: SparkSession, data_dir: str, folder: str | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Carry HN story facts and their hourly snapshots forward from a stream of landed batches.
+
+    Facts start from the Silver state. The latest batch of an item decides its fact,
+    in whatever order and pieces batches arrive: landed rows are kept, a batch counts once
+    it passes its check, and a grown batch is worked out again. Rerunning with the same ``folder``
+    resumes from its checkpoint. ``fact_differences`` under it lists where the facts
+    differ from a full rebuild, which they shouldn't."""
+    prepare(spark)
+    folder = folder or run_dir(spark, "gold-stream")
+    items = read_table(spark, data_dir, "hn_content")
+    if store.is_new(spark, f"{folder}/gold/fact_story"):
+        merge_facts(gold.hn_fact_rows(items), gold.hn_fact_rows(items), f"{folder}/gold")
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        apply_batches(batch, items, HN_SPEC, folder)
+
+    _run(landing_stream(spark, data_dir, "hn_landing", files_per_trigger), handle, f"{folder}/_checkpoint")
+    store.write_build(fact_differences(spark, folder), f"{folder}/fact_differences")
+    return facts_with_snapshots(spark, folder)
+
+
+def _facts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    none = gold.hn_fact_rows(spark.createDataFrame([], HN_CONTENT))
+    like = {"fact_story": gold.fact_story(none), "dim_author": gold.dim_author(none), "dim_domain": gold.dim_domain(none)}
+    return tuple(store.read_current(spark, f"{folder}/gold/{name}", df.schema) for name, df in like.items())
+
+
+def fact_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts that only the stored table or only a rebuild from the Silver items has; ``stored`` says which."""
+    stored = _facts(spark, folder)[0]
+    rebuilt = gold.fact_story(gold.hn_fact_rows(store.read_current(spark, f"{folder}/silver/hn", HN_CONTENT)))
+    return stored.exceptAll(rebuilt).withColumn("stored", F.lit(True)).union(rebuilt.exceptAll(stored).withColumn("stored", F.lit(False)))
+
+
+def facts_with_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored facts by their natural values, with how many hours have a snapshot and the latest of them."""
+    snapshots = store.read_current(spark, f"{folder}/gold/fact_story_snapshot", SNAPSHOT, "snapshot_date")
+    hours = snapshots.groupBy("source_name", "source_item_id").agg(
+        F.count(F.lit(1)).alias("snapshot_count"), F.max("snapshot_at").alias("last_snapshot_at")
+    )
+    facts = gold.resolve_facts(spark, *_facts(spark, folder)).join(hours, ["source_name", "source_item_id"], "left")
+    return facts.drop("source_name").withColumn("snapshot_count", F.coalesce("snapshot_count", F.lit(0)))

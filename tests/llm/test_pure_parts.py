@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from feedlake.llm import bpe, chat, fingerprints, language_model, packing, repeats, sharding
+from feedlake.llm import bpe, chat, fingerprints, language_model, near_duplicates, packing, repeats, sharding
 
 
 def test_encoder_equals_the_tokenizers_library():
@@ -103,3 +103,18 @@ def test_probabilities_of_a_context_sum_to_one():
     unknown = np.bincount(word, counts) == 0
     total = np.bincount(context[~unknown[word]], p[~unknown[word]]) + p[word == 39]
     assert total == pytest.approx(np.ones(8))
+
+
+def test_samples_agree_as_often_as_weighted_sets_overlap():
+    r = np.random.default_rng(3)
+    agreed, overlap = [], []
+    for _ in range(60):
+        found = np.sort(r.choice(1 << 50, 300, replace=False).astype(np.uint64))
+        weights = r.choice([0.3, 1, 1, 2, 5], (2, 300)).astype(np.float32) * (r.random((2, 300)) < 0.9)
+        sides = []
+        for w in weights:
+            held = w > 0
+            sides.append(near_duplicates.samples(np.zeros(held.sum(), int), found[held], w[held], 1)[0])
+        agreed.append((sides[0] == sides[1]).mean())
+        overlap.append(np.minimum(*weights).sum() / np.maximum(*weights).sum())
+    assert abs(np.mean(agreed) - np.mean(overlap)) < 0.03

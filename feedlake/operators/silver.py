@@ -196,9 +196,8 @@ def normalize_articles(copies: DataFrame) -> DataFrame:
 def latest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per ``key``: the one that sorts last on ``order``.
 
-    A max over a struct led by the ordering columns is a hash aggregate with a
-    map-side combine, so a key repeated many times is folded before the
-    shuffle instead of sorted in one task."""
+    A max over a struct led by the ordering columns combines before the shuffle,
+    so rows of a key repeated many times never meet in one task."""
     others = [c for c in rows.columns if c != key and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])).alias("r")
     return rows.groupBy(key).agg(best).select(key, *[F.col(f"r.{c}").alias(c) for c in order + others]).select(*rows.columns)

@@ -241,11 +241,15 @@ def _tables(folder: str) -> list[str]:
     return ["pipeline_run", *(f"silver/{n}" for n in ("hn", "devto", "hn_user_profile")), *(f"gold/{n}" for n in gold_names)]
 
 
-def superseded_build_cleanup(spark: SparkSession, data_dir: str, min_details: int = 500) -> DataFrame:
-    """Load both sites into a new warehouse, then remove the builds that this run wrote and replaced.
+def superseded_build_cleanup(
+    spark: SparkSession, data_dir: str, first_until="2026-04-02 00:00:00", min_details: int = 500
+) -> DataFrame:
+    """Load both sites into a new warehouse, HN first until ``first_until`` and then the rest, and remove
+    the builds that this run wrote and replaced.
 
     Returns, per table, the folders removed and the rows and folders that are left."""
     folder = run_dir(spark, "cleanup")
+    hn_hourly_load(spark, data_dir, folder, as_of=first_until)
     hn_hourly_load(spark, data_dir, folder)
     devto_daily_load(spark, data_dir, folder, min_details=min_details)
     rows = []

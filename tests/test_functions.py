@@ -1,7 +1,9 @@
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from feedlake.functions.json import shape
 from feedlake.functions.numeric import ratio_2dp
 from feedlake.functions.text import clean_text, pg_array_text
 from feedlake.functions.time import iso_to_ts
@@ -67,3 +69,29 @@ def test_pg_array_text_quotes_like_postgres(spark):
     assert out == '{a,"b c","","q\\"x","null","x,y"}'
     empty = spark.createDataFrame([([],)], "v array<string>").select(pg_array_text(F.col("v")).alias("r")).first()["r"]
     assert empty == "{}"
+
+
+def test_iso_forms_equal_pythons(spark):
+    texts = [
+        "2024-0102", "2024-W01-1", "2024W01", "2024W537", "2020W537", "2020-W53", "2024-01-02T0304:05", "20240102T030405,1234567+0530",
+        "2024-01-02T03:04:05-08", "2024-W00-1", "2024-W01-8", "2024-02-30", "2024-01-02T", "0001-01-01",
+    ]
+
+    def python(text):
+        try:
+            found = datetime.fromisoformat(text)
+        except ValueError:
+            return None
+        return (found if found.tzinfo else found.replace(tzinfo=timezone.utc)) - datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.unix_micros(iso_to_ts(F.col("t"))).alias("us")).collect()
+    assert {r.t: r.us if r.us is None else timedelta(microseconds=r.us) for r in rows} == {t: python(t) for t in texts}
+
+
+def test_json_text_must_end_with_its_value(spark):
+    shapes = {
+        '{"a":1} trailing': "invalid", "[1,2]]": "invalid", '{"a":1}, 0': "invalid", "1,0": "invalid", "1],[2": "invalid", "": "invalid",
+        ' {"a":[1]}\n': "object", "[1,2] ": "array", "null": "null", '"x"': "string", "5": "number", "true": "boolean",
+    }
+    rows = spark.createDataFrame([(t,) for t in shapes], "t string").select("t", shape(F.col("t")).alias("s")).collect()
+    assert {r.t: r.s for r in rows} == shapes

@@ -33,7 +33,9 @@ LETTERS = 7
 TIMES = 2
 SHARE = 10
 LONG = 40
-RUNS = f"[A-Za-zÀ-ÿ]{{{LETTERS},}}"
+# A to Z, a to z and À to ÿ. Java looks letters that are listed one by one up in a table, which is faster than comparing ranges.
+LISTED = "".join(map(chr, [*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("À"), ord("ÿ") + 1)]))
+RUNS = f"[{LISTED}]{{{LETTERS},}}"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 END = "."
 

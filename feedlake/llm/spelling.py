@@ -113,14 +113,15 @@ def _steps(states: DataFrame, edges: DataFrame) -> DataFrame:
 def short_neighbours(words: DataFrame) -> DataFrame:
     """Pairs ``word``, ``near`` of words with one edit between them, both ways round, from a walk down their trie."""
     sides = words.select("word", F.lit(0).alias("side")).union(words.select(F.reverse("word"), F.lit(1)))
-    edges = staged(trie_edges(sides), "trie-edges")
+    # Sorted by level, so that each step reads only its own level's pages of the files.
+    edges = staged(trie_edges(sides).sortWithinPartitions("depth"), "trie-edges")
     size = F.char_length("word")
     half = F.floor(size / 2).cast("int")
     half = F.when(F.col("side") == 0, half).otherwise(size - half)
     entered = staged(sides.select(
         "side", F.concat("word", F.lit(END)).alias("word"), F.lit(None).cast("string").alias("near"),
         _node("side", F.substring("word", F.lit(1), half)).alias("node"), half.alias("position"),
-    ), "trie-entries")
+    ).sortWithinPartitions("position"), "trie-entries")
     least, most = edges.agg(F.min("depth"), F.max("depth")).first()
     ended = F.col("position") == F.char_length("near")
     level, found = entered.limit(0), level_pairs(entered.limit(0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.operators import analytics as A
+from feedlake.operators import history
 from feedlake.plans import DEFAULT_AS_OF
 from feedlake.session import prepare
 from feedlake.sources.tables import read_table
@@ -22,6 +23,13 @@ def top_stories(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, hours:
     return A.top_stories(_items(spark, data_dir), as_of, hours, n)
 
 
+def top_stories_history(
+    spark: SparkSession, data_dir: str, first="2026-02-02 00:00:00", last="2026-04-01 00:00:00", hours: int = 24, n: int = 20
+) -> DataFrame:
+    """The list of top HN stories at every hour, and since when each story has been on it."""
+    return history.top_stories_history(_items(spark, data_dir), read_table(spark, data_dir, "story_snapshot"), first, last, hours, n)
+
+
 def trending_domains(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 7, n: int = 20) -> DataFrame:
     return A.trending_domains(_items(spark, data_dir), as_of, days, n)
 

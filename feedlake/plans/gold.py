@@ -45,14 +45,27 @@ def dim_tag_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.dim_tag(articles)
 
 
-def fact_story_hn(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_facts(facts: DataFrame, folder: str) -> DataFrame:
+    """Merge ``facts`` and their authors and domains into the tables under ``folder``, and return the stored
+    facts with their keys resolved. A fact that is loaded again keeps its key."""
+    spark = facts.sparkSession
+    tables = {"dim_author": gold.dim_author(facts), "dim_domain": gold.dim_domain(facts), "fact_story": gold.fact_story(facts)}
+    for (name, rows), key in zip(tables.items(), ("author_key", "domain_key", "story_key")):
+        store.merge(rows, f"{folder}/{name}", key)
+    authors, domains, stored = (store.read_current(spark, f"{folder}/{name}", rows.schema) for name, rows in tables.items())
+    resolved = gold.resolve_facts(spark, stored, authors, domains)
+    keys = {"date_key": gold.date_key(F.col("post_date")), "hour_key": F.col("post_hour").cast("smallint")}
+    return resolved.withColumns(keys).select(*gold.FACT_COLUMNS)
+
+
+def fact_story_hn(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     items, _ = _silver(spark, data_dir)
-    return gold.hn_fact_rows(items).select(*gold.FACT_COLUMNS)
+    return _stored_facts(gold.hn_fact_rows(items), folder or run_dir(spark, "facts"))
 
 
-def fact_story_devto(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_story_devto(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     _, articles = _silver(spark, data_dir)
-    return gold.devto_fact_rows(articles).select(*gold.FACT_COLUMNS)
+    return _stored_facts(gold.devto_fact_rows(articles), folder or run_dir(spark, "facts"))
 
 
 def bridge_story_tag_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,13 +64,16 @@ def _bronze_append(spark: SparkSession, data_dir: str, name: str, bronze_path: s
     landing = _landing(spark, data_dir, name)
     folder = run_dir(spark, f"{name}-bronze")
     path = bronze_path or f"{folder}/bronze"
-    bronze.append_bronze(landing, path, f"{folder}/rejected" if rejects else None)
+    counts = bronze.append_bronze(landing, path, f"{folder}/rejected" if rejects else None)
+    report = spark.createDataFrame([(counts.offered, counts.inserted, counts.rejected)], "offered long, inserted long, rejected long")
+    report.withColumn("appended_at", F.current_timestamp()).write.mode("append").parquet(f"{path}-appends")
     return bronze.read_bronze(spark, path)
 
 
 def hn_bronze_append(spark: SparkSession, data_dir: str, bronze_path: str | None = None) -> DataFrame:
     """Append every landed HN envelope to Bronze (a fresh table unless
-    ``bronze_path`` names one) and return the Bronze table."""
+    ``bronze_path`` names one) and return the Bronze table. The table beside it, ``<bronze_path>-appends``,
+    gets a row with the numbers of rows offered, inserted and rejected."""
     return _bronze_append(spark, data_dir, "hn_landing", bronze_path, rejects=True)
 
 

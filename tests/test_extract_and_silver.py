@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from feedlake.plans import ingest
 from feedlake.operators import bronze, extract, silver
 from feedlake.sources.landing import first_copies
 
@@ -118,3 +119,11 @@ def test_quarantine_reasons(spark):
     ]
     got = {r.line_no: r.reason for r in extract.quarantine(landing(spark, rows), "Dev.to", r"^articles/\d+$", True).collect()}
     assert got == {0: "no_endpoint", 1: "no_payload", 2: "bad_json", 4: "duplicate", 5: "null_body", 6: "no_id", 7: "unknown_endpoint"}
+
+
+def test_bronze_appends_report_their_rows(spark, sf001, tmp_path):
+    path = str(tmp_path / "bronze")
+    stored = [ingest.devto_bronze_append(spark, sf001, path).count() for _ in range(2)]
+    reports = spark.read.parquet(f"{path}-appends").orderBy("appended_at").collect()
+    assert [r.inserted for r in reports] == [stored[0], 0] and stored[0] == stored[1]
+    assert reports[0].offered == reports[1].offered >= stored[0] > 0

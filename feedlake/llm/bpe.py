@@ -32,6 +32,8 @@ END_MARK = "</w>"
 LAST = 256
 #: Encoded pieces that one Python process remembers.
 REMEMBERED = 400_000
+#: Longer pieces are rare and would take too much memory, so they are encoded each time.
+REMEMBERED_LETTERS = 64
 #: ASCII separators that str.split treats as space but the tokenizer's pattern does not.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 WHITE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -182,9 +184,11 @@ class _Remembered(dict):
         self.function = function
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[key] = out = self.function(key)
+        out = self.function(key)
+        if len(key) <= REMEMBERED_LETTERS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = out
         return out
 
 

@@ -17,7 +17,10 @@ starts anywhere else in the corpus. Such strings are found in three steps:
    hold it, and their bytes are cut out.
 
 The first two steps work on fixed-size tasks of many small segments. Copies of
-a text, however many, are counted and never compared with each other.
+a text, however many, are counted and never compared with each other. A passage
+that stands in ever new surroundings gives one anchor more different segments
+than a task can index. The windows of such an anchor are counted by their hashes
+instead, which any number of tasks can share.
 """
 
 from __future__ import annotations
@@ -34,8 +37,8 @@ from feedlake.session import staged
 
 LENGTH = 200
 GRAM = 40
-#: Bytes of segments that are indexed together, about. Ranks and places below 2^21 sort as single numbers.
-INDEXED = 1 << 20
+#: Bytes of segments that are indexed together; at most twice as many. Ranks and places below 2^21 sort as single numbers.
+INDEXED = 1 << 19
 FIRST = 4
 CODES = np.arange(1, 257, dtype=np.uint64)
 
@@ -193,6 +196,35 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "content", "bytes"])
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The content hash of every window of the wanted segments of each text, and its place in the segment."""
+    for batch in by_bytes(batches, 0):
+        for text, wanted in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+            data = np.frombuffer(text.cast(pa.binary()).as_py(), np.uint8)
+            wanted.sort(key=lambda w: w["first"])
+            first, counts = np.array([w["first"] for w in wanted]), np.array([w["end"] - w["first"] for w in wanted])
+            segment = np.repeat(np.arange(len(wanted)), counts)
+            place = np.arange(len(segment)) - (np.cumsum(counts) - counts)[segment]
+            names = [np.array([w[name] for w in wanted], np.int64) for name in ("anchor", "content")]
+            for at in range(0, len(segment), BLOCK):
+                of, places = segment[at : at + BLOCK], place[at : at + BLOCK]
+                start = first[of] + places
+                columns = [pa.array(x[of]) for x in names] + [pa.array(places.astype(np.int32))]
+                columns.append(pa.array(span_hashes(data, start, start + LENGTH, CODES).view(np.int64)))
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "place", "window"])
+
+
+def _counted(windows: DataFrame) -> DataFrame:
+    """The runs of windows of each segment that occur more than once in all ``windows``."""
+    twice = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    places = F.col("places")
+    firsts = F.filter(places, lambda p, i: (i == 0) | (F.get(places, i - 1) != p - 1))
+    lasts = F.filter(places, lambda p, i: (i == F.size(places) - 1) | (F.get(places, i + 1) != p + 1))
+    runs = F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), (b + 1).alias("end")))
+    found = windows.join(twice, "window").groupBy("anchor", "content").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    return found.select("anchor", "content", runs.alias("runs"))
+
+
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated windows of segments that come sorted by anchor."""
     kind = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
@@ -232,12 +264,13 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "kept", "n_removed", "n_spans"])
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, indexed_bytes: int = INDEXED) -> DataFrame:
     """``doc_id``, the remaining bytes ``kept``, ``n_removed`` and ``n_spans`` of every document.
 
     Works on UTF-8 bytes, so a cut may fall inside a character. A null or empty
     text, and any text shorter than ``LENGTH`` bytes, is kept whole. Repeated rows
-    are copies like any others.
+    are copies like any others. Anchors with more than ``indexed_bytes`` of different
+    segments are not indexed, but their windows counted; the result is the same.
     """
     text = F.coalesce("text", F.lit(""))
     documents = documents.select(F.col("doc_id").cast("long"), F.hash(text).alias("text_hash"), text.alias("text"))
@@ -250,16 +283,24 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     place = F.struct("doc_id", "text_hash", "first", "end")
     folded = staged(shared.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")), "folded-segments")
-    mixed_anchors = folded.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    wanted = (
-        folded.join(mixed_anchors, "anchor").select("anchor", "content", "at.*")
-        .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("anchor", "content", "first", "end")).alias("wanted"))
-    )
-    parts = documents.join(wanted, ["doc_id", "text_hash"]).select("text", "wanted").mapInArrow(_cut, "anchor long, content long, bytes binary")
+    size = F.sum((F.col("at.end") - F.col("at.first") + LENGTH - 1).cast("long"))
+    mixed_anchors = folded.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), size.alias("size")).where("kinds > 1")
+
+    def wanted(anchors: DataFrame) -> DataFrame:
+        chosen = folded.join(anchors.select("anchor"), "anchor").select("anchor", "content", "at.*")
+        return chosen.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("anchor", "content", "first", "end")).alias("wanted"))
+
+    def texts(segments_of: DataFrame) -> DataFrame:
+        return documents.join(segments_of, ["doc_id", "text_hash"]).select("text", "wanted")
+
+    # Written first: mostly there are none, and Spark then sees that no document needs to be shuffled.
+    crowded = staged(wanted(mixed_anchors.where(F.col("size") > indexed_bytes)), "crowded-segments")
+    windows = staged(texts(crowded).mapInArrow(_windows, "anchor long, content long, place int, window long"), "windows")
+    parts = texts(wanted(mixed_anchors.where(F.col("size") <= indexed_bytes))).mapInArrow(_cut, "anchor long, content long, bytes binary")
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     indexed = parts.repartition(tasks, "anchor").sortWithinPartitions("anchor").mapInArrow(_index, "anchor long, content long, runs array<struct<first: int, end: int>>")
 
-    single = indexed.where(F.size("runs") > 0).select("anchor", "content", "runs")
+    single = indexed.where(F.size("runs") > 0).select("anchor", "content", "runs").union(_counted(windows))
     found = folded.join(single, ["anchor", "content"], "left").where("n > 1 or runs is not null").select(
         "anchor", "content", F.when(F.col("n") == 1, F.col("runs")).alias("runs")
     )

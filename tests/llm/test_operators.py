@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -45,6 +46,33 @@ def test_repeats(documents):
     assert kept.columns == documents.columns and kept.where("doc_id = 5").first().text == prose(5)
 
 
+def repeated_bytes(texts):
+    """Which bytes of each text stand in a window that also starts elsewhere, by comparing all windows."""
+    length = repeats.LENGTH
+    seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
+    marks = []
+    for t in texts:
+        mark = np.zeros(len(t), bool)
+        for i in range(len(t) - length + 1):
+            if seen[t[i : i + length]] > 1:
+                mark[i : i + length] = True
+        marks.append(mark)
+    return marks
+
+
+@pytest.mark.parametrize("indexed_bytes", [repeats.INDEXED, 2000, 0])
+def test_repeats_in_ever_new_surroundings(spark, indexed_bytes):
+    passage = prose(100, 40)
+    texts = [prose(i, 20 + i) + " é " * (i % 3) + passage[i % 4 :] + prose(200 + i, 30) for i in range(30)]
+    texts += [prose(3, 60), "ab" * 300, "ab" * 150 + passage[:250], passage[50:249], None, ""]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in repeats.remove_repeats(table, indexed_bytes).collect()}
+    whole = [(t or "").encode() for t in texts]
+    for i, (text, mark) in enumerate(zip(whole, repeated_bytes(whole), strict=True)):
+        assert bytes(got[i].kept) == np.frombuffer(text, np.uint8)[~mark].tobytes()
+        assert got[i].n_removed == mark.sum() and got[i].n_spans == (np.diff(mark.astype(int), prepend=0) == 1).sum()
+
+
 def test_packing_and_shards(documents):
     pieces = packing.pack_documents(documents).collect()
     fill = {}

@@ -18,7 +18,8 @@ SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
 LOWER[65:91] += np.uint64(32)
 BASE = 0x9E3779B97F4A7C15
-BLOCK = 1 << 20
+#: Bytes of text that are worked on at once. Worker processes keep the memory of their largest step, so it is small.
+BLOCK = 1 << 18
 
 
 def by_bytes(batches: Iterable[pa.RecordBatch], column: int, limit: int = BLOCK) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,8 @@ set aside, in a reject table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -221,41 +223,33 @@ def constraint_violations(items: DataFrame, articles: DataFrame, snapshots: Data
 
     Parquet enforces no constraints, so the warehouse's not-null,
     allowed-value, range, uniqueness and reference rules are checked here.
-    Uniqueness is a grouped count and references are anti-joins, so no rule
-    needs a self-join or a sort of the whole table."""
-
-    def rows(df: DataFrame, table: str, rule: str, id_col: str) -> DataFrame:
-        return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(id_col).cast("string").alias("row_id"))
-
-    def flag_mismatch(df: DataFrame) -> Column:
-        return F.col("is_valid") != (F.coalesce(F.size("validation_errors"), F.lit(0)) == 0)
-
-    def duplicates(df: DataFrame) -> DataFrame:
-        return df.groupBy("source_item_id").count().where(F.col("count") > 1)
-
-    item_ids = items.select(F.col("source_item_id").alias("parent_item_id"))
-    comments = items.where(F.col("content_type") == "comment")
-    hn_snaps = snapshots.where(F.col("source_name") == "HackerNews")
-    dev_snaps = snapshots.where(F.col("source_name") == "Dev.to")
+    All rules on single rows of a table are checked in one pass. The keys of a
+    table are counted once, for its uniqueness rule and for references to it."""
+
+    def broken(df: DataFrame, table: str, id_col: str, rules: dict[str, Column]) -> DataFrame:
+        failed = F.array_compact(F.array(*[F.when(breaks, F.lit(rule)) for rule, breaks in rules.items()]))
+        return df.select(F.lit(table).alias("table_name"), F.explode(failed).alias("rule"), F.col(id_col).cast("string").alias("row_id"))
+
+    def keys(df: DataFrame, source: str) -> DataFrame:
+        return df.groupBy("source_item_id").agg(F.count(F.lit(1)).alias("n")).withColumn("source_name", F.lit(source))
+
+    flag_mismatch = F.col("is_valid") != (F.coalesce(F.size("validation_errors"), F.lit(0)) == 0)
+    negative = (F.col("comments_count") < 0) | (F.col("reactions_count") < 0) | (F.col("reading_time") < 0)
+    known_type = F.coalesce(F.col("content_type").isin("story", "comment", "job"), F.lit(False))
+    item_keys, article_keys = keys(items, "HackerNews"), keys(articles, "Dev.to")
+    orphans = items.where(F.col("content_type") == "comment").join(
+        item_keys.select(F.col("source_item_id").alias("parent_item_id")), "parent_item_id", "left_anti"
+    )
+    checked = snapshots.join(item_keys.unionByName(article_keys), ["source_name", "source_item_id"], "left")
     parts = [
-        rows(items.where(~F.coalesce(F.col("content_type").isin("story", "comment", "job"), F.lit(False))), "hn_content", "content_type_allowed", "source_item_id"),
-        rows(items.where(flag_mismatch(items)), "hn_content", "valid_flag", "source_item_id"),
-        rows(comments.join(item_ids, "parent_item_id", "left_anti"), "hn_content", "parent_exists", "source_item_id"),
-        rows(duplicates(items), "hn_content", "key_unique", "source_item_id"),
-        rows(articles.where(flag_mismatch(articles)), "devto_article", "valid_flag", "source_item_id"),
-        rows(
-            articles.where((F.col("comments_count") < 0) | (F.col("reactions_count") < 0) | (F.col("reading_time") < 0)),
-            "devto_article", "counts_nonnegative", "source_item_id",
-        ),
-        rows(duplicates(articles), "devto_article", "key_unique", "source_item_id"),
-        rows(hn_snaps.join(items.select("source_item_id"), "source_item_id", "left_anti"), "story_snapshot", "snapshot_item_exists", "snapshot_key"),
-        rows(dev_snaps.join(articles.select("source_item_id"), "source_item_id", "left_anti"), "story_snapshot", "snapshot_item_exists", "snapshot_key"),
-        rows(
-            snapshots.where(~snapshots["source_name"].isin("HackerNews", "Dev.to")), "story_snapshot", "snapshot_item_exists", "snapshot_key"
-        ),
-        rows(snapshots.where(F.date_trunc("hour", "snapshot_at") != F.col("snapshot_at")), "story_snapshot", "snapshot_hour", "snapshot_key"),
+        broken(items, "hn_content", "source_item_id", {"content_type_allowed": ~known_type, "valid_flag": flag_mismatch}),
+        broken(orphans, "hn_content", "source_item_id", {"parent_exists": F.lit(True)}),
+        broken(item_keys, "hn_content", "source_item_id", {"key_unique": F.col("n") > 1}),
+        broken(articles, "devto_article", "source_item_id", {"valid_flag": flag_mismatch, "counts_nonnegative": negative}),
+        broken(article_keys, "devto_article", "source_item_id", {"key_unique": F.col("n") > 1}),
+        broken(checked, "story_snapshot", "snapshot_key", {
+            "snapshot_item_exists": F.col("source_name").isNotNull() & F.col("n").isNull(),
+            "snapshot_hour": F.date_trunc("hour", "snapshot_at") != F.col("snapshot_at"),
+        }),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return reduce(DataFrame.unionByName, parts).distinct()

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,17 @@ def test_near_duplicates(documents):
     assert len(set(groups.values())) == 15
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_every_shingle_is_counted_in_all_documents(spark, parts):
+    texts = [f"{prose(0, 30)} {prose(1 + i // 2, 20)}" for i in range(9)] + ["", "a", "a"]
+    rows = spark.createDataFrame([(i % 4, t) for i, t in enumerate(texts)], "block long, text string")
+    counted = near_duplicates.document_frequencies(rows, parts).orderBy("part").collect()
+    every = Counter(s for t in texts for s in near_duplicates.shingles(pa.array([t]))[1].tolist())
+    for block in range(4):
+        own = sorted({s for t in texts[block::4] for s in near_duplicates.shingles(pa.array([t]))[1].tolist()})
+        assert np.frombuffer(b"".join(r.n for r in counted if r.block == block), np.uint32).tolist() == [every[s] for s in own]
+
+
 def test_repeats(documents):
     got = {r.doc_id: r for r in repeats.remove_repeats(documents).collect()}
     assert len(got) == 19

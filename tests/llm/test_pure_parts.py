@@ -118,3 +118,8 @@ def test_samples_agree_as_often_as_weighted_sets_overlap():
         agreed.append((sides[0] == sides[1]).mean())
         overlap.append(np.minimum(*weights).sum() / np.maximum(*weights).sum())
     assert abs(np.mean(agreed) - np.mean(overlap)) < 0.03
+
+
+def test_shingles_weigh_less_the_more_documents_have_them():
+    weights = near_duplicates.weights_of(np.array([1, 3, 1, 1, 1]), np.array([1, 1, 2, 5, 1000], np.uint32), 1000)
+    assert weights[:2].tolist() == [1, 3] and (np.diff(weights[[0, 2, 3, 4]]) < 0).all() and weights[4] > 0

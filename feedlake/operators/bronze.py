@@ -69,7 +69,8 @@ def append_bronze(landing: DataFrame, path: str, rejects_path: str | None = None
     observed = landing.observe(offered, F.count(F.lit(1)).alias("rows"))
     inserted = Observation("inserted")
     rows = new_bronze_rows(existing, observed).observe(inserted, F.count(F.lit(1)).alias("rows"))
-    store.append_partitioned(rows, path, "batch_id")
+    # Written first as they come: Spark drops the counts if no row is left to deal out to batches.
+    store.append_partitioned(staged(rows, "bronze-rows"), path, "batch_id")
     n_rejected = 0
     if rejects_path is not None:
         rejected = Observation("rejected")

@@ -75,7 +75,8 @@ def unfinished(landing: DataFrame, path: str, loaded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.date_trunc("hour", F.min("landed_at")).alias("hour")
     )
     due = staged(found.join(loaded.select("batch_id", "envelopes"), "batch_id", "left").where("envelopes is null or envelopes != n"), "due-batches")
-    return kept.join(with_same_hour(due, loaded), "batch_id", "left_semi")
+    # The load reads these rows several times; kept rows have at least one file a batch.
+    return staged(kept.join(with_same_hour(due, loaded), "batch_id", "left_semi").select(columns), "rows-to-load")
 
 
 def with_same_hour(due: DataFrame, loaded: DataFrame) -> DataFrame:

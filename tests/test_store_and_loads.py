@@ -117,3 +117,10 @@ def test_loading_the_same_rows_again_writes_no_table(spark, tmp_path):
         apply_batches(landing(spark, rows), state, HN_SPEC, wh)
         builds.append(spark.read.parquet(f"{wh}/silver/hn/_log").count())
     assert builds == [1, 1]
+
+
+def test_a_batch_is_written_by_one_task(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id", "concat('b', id % 5) as batch_id")
+    store.append_partitioned(rows, str(tmp_path / "t"), "batch_id")
+    assert [len(list((tmp_path / f"t/batch_id=b{i}").glob("*.parquet"))) for i in range(5)] == [1] * 5
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 400

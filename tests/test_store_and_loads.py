@@ -124,3 +124,15 @@ def test_a_batch_is_written_by_one_task(spark, tmp_path):
     store.append_partitioned(rows, str(tmp_path / "t"), "batch_id")
     assert [len(list((tmp_path / f"t/batch_id=b{i}").glob("*.parquet"))) for i in range(5)] == [1] * 5
     assert spark.read.parquet(str(tmp_path / "t")).count() == 400
+
+
+def test_large_buckets_are_written_by_several_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "10k")
+    try:
+        rows = spark.range(0, 40000, 1, 8).selectExpr("cast(id as string) as k", "sha2(cast(id as string), 256) as v")
+        store.merge(rows, str(tmp_path / "t"), "k")
+    finally:
+        spark.conf.unset(size)
+    assert all(len(list(bucket.rglob("*.parquet"))) > 1 for bucket in (tmp_path / "t").glob("bucket=*"))
+    assert store.read_current(spark, str(tmp_path / "t"), rows.schema).exceptAll(rows).count() == 0

@@ -25,6 +25,16 @@ def test_encoder_equals_the_tokenizers_library():
         assert own.decode(got).decode() == reference.decode(ids, skip_special_tokens=False)
 
 
+def test_encoder_works_out_a_frequent_word_once(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 20)
+    own, encoded = bpe.load.__wrapped__(bpe.default_path()), []
+    one = own._encode_word
+    monkeypatch.setattr(own, "_encode_word", lambda word: encoded.append(word) or one(word))
+    for n in range(100):
+        own.encode(f"The word{'abcdefghij'[n // 10]}{'abcdefghij'[n % 10]} the")
+    assert encoded.count("the") == 1 and len(encoded) == 101
+
+
 def test_spans_and_extensions_equal_direct_comparison():
     random.seed(2)
     one, other = ("".join(random.choices("ab", k=300)) for _ in range(2))
